@@ -30,13 +30,14 @@ ACCURACY = 10 * GRID
 MARGIN = 2
 
 
-def group_stats(values: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Per group: n, min, max and the approximate quantile grid."""
+def group_stats(values: DataFrame, groups: Sequence[str], value: str, extra: Sequence[Column] = ()) -> DataFrame:
+    """Per group: n, min, max, the approximate quantile grid and any ``extra`` aggregates."""
     return values.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
         F.percentile_approx(value, [i / GRID for i in range(GRID + 1)], ACCURACY).alias("grid"),
+        *extra,
     )
 
 
@@ -45,17 +46,20 @@ def select_ranks(
     groups: Sequence[str],
     value: str,
     positions: Sequence[Column],
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
     """Values at 0-based sorted positions within each group.
 
     ``values`` holds the group columns and a non-null, non-NaN ``value``.
     ``positions`` are Column expressions over ``n`` (group size) and the group
     columns; a null position yields a null result. Returns the group columns, n,
-    min, max and ``rank_0`` ... ``rank_{k-1}``, one row per non-empty group.
+    min, max, the ``extra`` aggregates (computed in the same pass as n) and
+    ``rank_0`` ... ``rank_{k-1}``, one row per non-empty group.
     """
     groups = list(groups)
     k = len(positions)
-    stats = group_stats(values, groups, value)
+    stats = group_stats(values, groups, value, extra)
+    extra_names = [c for c in stats.columns if c not in (*groups, "n", "min", "max", "grid")]
 
     step = F.lit(float(GRID)) / F.col("n")
     bracket_cols = []
@@ -76,11 +80,11 @@ def select_ranks(
             .otherwise(F.element_at("grid", hi_i + 1))
             .alias(f"hi_{t}"),
         ]
-    targets = stats.select(*groups, "n", "min", "max", *bracket_cols)
+    targets = stats.select(*groups, "n", "min", "max", *extra_names, *bracket_cols)
 
     # One row per group: the broadcast side does not grow with the values.
     joined = values.select(*groups, F.col(value).cast("double").alias("v")).join(
-        F.broadcast(targets.drop("n", "min", "max")), groups
+        F.broadcast(targets.drop("n", "min", "max", *extra_names)), groups
     )
     v = F.col("v")
     entries = []
@@ -129,4 +133,4 @@ def select_ranks(
             .otherwise(r)
             .alias(f"rank_{t}")
         )
-    return result.select(*groups, "n", "min", "max", *ranks)
+    return result.select(*groups, "n", "min", "max", *extra_names, *ranks)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +40,9 @@ def output_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/wattlens-output"
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job under :func:`output_root`."""
-    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, name: str) -> str:
+    """The output folder of a named job under :func:`output_root`; reruns replace it."""
+    return f"{output_root(spark)}/{name}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
