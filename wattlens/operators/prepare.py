@@ -120,16 +120,23 @@ def rows_per_year(published: DataFrame) -> DataFrame:
 def column_profile(published: DataFrame) -> DataFrame:
     """Non-missing values and rows per column, for the raw and the prepared stage.
 
-    One scan computes both stages: the prepared stage counts only complete rows.
+    One scan computes both stages: each row carries one presence flag per column
+    and a completeness flag, and the prepared counts add only complete rows.
     """
     types = {f.name: f.dataType for f in published.schema.fields}
-    complete = all_present(published, PREPARED_COLUMNS)
-    aggs = [F.count(F.lit(1)).alias("raw_rows"), F.count_if(complete).alias("prep_rows")]
+    flags = published.select(
+        *[(~is_missing(c, types[c])).cast("int").alias(f"has__{c}") for c in PUBLISHED_COLUMNS]
+    )
+    complete = None
+    for c in PREPARED_COLUMNS:
+        complete = F.col(f"has__{c}") if complete is None else complete * F.col(f"has__{c}")
+    flags = flags.withColumn("complete", complete)
+    aggs = [F.count(F.lit(1)).alias("raw_rows"), F.sum("complete").alias("prep_rows")]
     for c in PUBLISHED_COLUMNS:
-        aggs.append(F.count_if(~is_missing(c, types[c])).alias(f"raw__{c}"))
+        aggs.append(F.sum(f"has__{c}").alias(f"raw__{c}"))
     for c in PREPARED_COLUMNS:
-        aggs.append(F.count_if(complete & ~is_missing(c, types[c])).alias(f"prep__{c}"))
-    totals = published.agg(*aggs)
+        aggs.append(F.sum(F.col("complete") * F.col(f"has__{c}")).alias(f"prep__{c}"))
+    totals = flags.agg(*aggs)
     entries = [
         F.struct(F.lit("raw").alias("stage"), F.lit(c).alias("column"), F.lit(i).alias("position"),
                  F.col(f"raw__{c}").alias("non_missing"), F.col("raw_rows").alias("rows"))
@@ -139,7 +146,11 @@ def column_profile(published: DataFrame) -> DataFrame:
                  F.col(f"prep__{c}").alias("non_missing"), F.col("prep_rows").alias("rows"))
         for i, c in enumerate(PREPARED_COLUMNS)
     ]
-    return totals.select(F.inline(F.array(*entries)))
+    return totals.select(F.inline(F.array(*entries))).select(
+        "stage", "column", "position",
+        F.coalesce(F.col("non_missing"), F.lit(0)).cast("long").alias("non_missing"),
+        F.col("rows").cast("long").alias("rows"),
+    )
 
 
 def repeated_commune_years(published: DataFrame) -> DataFrame:

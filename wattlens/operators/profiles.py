@@ -176,28 +176,33 @@ def class_factor_modes(classified: DataFrame) -> DataFrame:
     )
 
 
+def _metric_labels(nclass: int, prefixes, unit: str) -> F.Column:
+    """Array of (class, label) structs of one metric, from its cut columns."""
+    bounds = [truncated_number_text(F.col(f"cut_{k}")) for k in range(1, nclass)]
+    entries = []
+    for c in range(nclass):
+        if c == 0:
+            rng = [F.lit("(<"), bounds[0]]
+        elif c == nclass - 1:
+            rng = [F.lit("(>="), bounds[c - 1]]
+        else:
+            rng = [F.lit("(>="), bounds[c - 1], F.lit(",<"), bounds[c]]
+        label = F.concat(F.lit(prefixes[c]), *rng, F.lit(unit + ")"))
+        entries.append(F.struct(F.lit(c).alias("class"), label.alias("label")))
+    return F.array(*entries)
+
+
 def bin_range_labels(cuts: DataFrame) -> DataFrame:
-    """The fifteen class labels with their ranges: 'Conso basse(>=5,<7MWh)' and so on."""
-    rows = []
+    """The fifteen class labels with their ranges: 'Conso basse(>=5,<7MWh)' and so on.
+
+    Bounds are the cuts rounded to 10 decimals, then cut toward zero at 2 decimals;
+    binning itself uses the exact cuts.
+    """
+    labels = None
     for name, _src, nclass, prefixes, unit in CLASS_METRICS:
-        bounds = [truncated_number_text(F.col(f"cut_{k}")) for k in range(1, nclass)]
-        for c in range(nclass):
-            if c == 0:
-                rng = [F.lit("(<"), bounds[0]]
-            elif c == nclass - 1:
-                rng = [F.lit("(>="), bounds[c - 1]]
-            else:
-                rng = [F.lit("(>="), bounds[c - 1], F.lit(",<"), bounds[c]]
-            label = F.concat(F.lit(prefixes[c]), *rng, F.lit(unit + ")"))
-            rows.append((name, c, label))
-    by_metric = {}
-    for name, c, label in rows:
-        by_metric.setdefault(name, []).append(F.struct(F.lit(c).alias("class"), label.alias("label")))
-    exploded = None
-    for name, entries in by_metric.items():
-        part = cuts.where(F.col("metric") == name).select("metric", F.inline(F.array(*entries)))
-        exploded = part if exploded is None else exploded.unionByName(part)
-    return exploded
+        arr = _metric_labels(nclass, prefixes, unit)
+        labels = F.when(F.col("metric") == name, arr) if labels is None else labels.when(F.col("metric") == name, arr)
+    return cuts.select("metric", F.inline(labels))
 
 
 def label_struct(cuts: DataFrame):

@@ -61,7 +61,8 @@ def run_profile_analysis(spark: SparkSession, prepared: DataFrame, output_dir: s
     write_tab_stage(profiles.profile_cuts(profiles.commune_metrics_long(communes)), cuts_dir)
     cuts = read_tab_stage(spark, cuts_dir, CUTS_STAGE_SCHEMA)
     classified = profiles.classify_communes(communes, cuts)
-    result = profiles.labelled_profiles(profiles.class_factor_modes(classified), cuts)
+    # At most four rows; materialized so the report and the returned result share them.
+    result = materialize(profiles.labelled_profiles(profiles.class_factor_modes(classified), cuts))
     write_report_lines(profiles.profile_report_text(result), final_dir)
     return result
 
