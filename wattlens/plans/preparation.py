@@ -8,7 +8,7 @@ from wattlens.operators import deliveries, prepare, summary
 from wattlens.plans import inputs
 from wattlens.schema import PREPARED_COLUMNS
 from wattlens.session import job_folder
-from wattlens.sources.prepared_files import parse_prepared_lines, read_prepared_folder
+from wattlens.sources.prepared_files import read_prepared_folder
 from wattlens.sources.sinks import write_prepared_csv
 
 
@@ -21,7 +21,7 @@ def run_prepare(published: DataFrame, output_dir: str) -> DataFrame:
 
 def read_prepared_text(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared rows read back by position from every part file of a folder."""
-    return parse_prepared_lines(read_prepared_folder(spark, folder))
+    return read_prepared_folder(spark, folder).drop("file_name")
 
 
 # Queries over a folder of tables.

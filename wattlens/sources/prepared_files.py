@@ -1,50 +1,71 @@
-"""Headerless prepared text files read by position.
+"""Headerless prepared text read by position.
 
-Each line holds the 41 prepared columns (positions 0-40 of the published table)
-separated by ';', quotes honoured. Parsing is strict: a line with another number
-of fields, an empty numeric field or an unparsable number fails the whole job,
-so a malformed delivery never yields partial results.
+Each record holds the 41 prepared columns (positions 0-40 of the published table)
+separated by ';', quotes honoured. Parsing is strict: a record with another number
+of fields, an empty numeric field or an unparsable number fails the whole job, so
+a malformed delivery never yields partial results.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wattlens.functions.delimited import field_count, split_fields
+from wattlens.functions.delimited import CSV_OPTIONS, field_count, split_fields
 from wattlens.schema import MEASURE_COLUMNS, PREPARED_COLUMNS, TEXT_COLUMNS
 
+CORRUPT = "_corrupt_record"
+
+
+def _typed_checked(df: DataFrame, field, malformed: Column, record: Column, keep) -> DataFrame:
+    """Types the 41 fields and fails the job on the first malformed record."""
+    year = field("year").try_cast("int")
+    measures = [field(c).try_cast("double") for c in MEASURE_COLUMNS]
+    bad = malformed | reduce(lambda a, b: a | b, [m.isNull() for m in [year] + measures])
+    message = F.concat(F.lit("malformed prepared line: "), F.substring(record, 1, 200))
+    checked = df.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.select(
+        year.alias("year"),
+        *[field(c).alias(c) for c in TEXT_COLUMNS],
+        *[m.alias(c) for m, c in zip(measures, MEASURE_COLUMNS)],
+        *keep,
+    )
+
 
 def parse_prepared_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Typed prepared rows from a DataFrame with a ``line`` column.
+    """Typed prepared rows from a DataFrame with one record per ``line``.
 
     ``keep`` names columns of ``lines`` carried next to the 41 parsed columns.
     """
-    n = len(PREPARED_COLUMNS)
-    fields = split_fields("line", PREPARED_COLUMNS)
     parsed = lines.select(
-        F.col("line"), field_count("line").alias("_fields"), fields.alias("_f"), *keep
+        F.col("line"), field_count("line").alias("_fields"), split_fields("line", PREPARED_COLUMNS).alias("_f"), *keep
     )
-    year = F.col("_f.year").try_cast("int")
-    measures = [F.col(f"_f.{c}").try_cast("double") for c in MEASURE_COLUMNS]
-    bad_number = reduce(lambda a, b: a | b, [m.isNull() for m in [year] + measures])
-    bad = (F.col("_fields") != n) | bad_number
-    message = F.concat(F.lit("malformed prepared line: "), F.substring("line", 1, 200))
-    checked = parsed.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
-    return checked.select(
-        year.alias("year"),
-        *[F.col(f"_f.{c}").alias(c) for c in TEXT_COLUMNS],
-        *[m.alias(c) for m, c in zip(measures, MEASURE_COLUMNS)],
-        *keep,
+    return _typed_checked(
+        parsed,
+        lambda c: F.col(f"_f.{c}"),
+        F.col("_fields") != len(PREPARED_COLUMNS),
+        F.col("line"),
+        keep,
     )
 
 
 def read_prepared_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of every part file in a folder of prepared text, with their file name."""
-    return spark.read.text(path).select(
-        F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name")
+    """Typed prepared rows from every part file of a folder of prepared text.
+
+    Spark's CSV reader handles quoted line breaks; a record with the wrong number
+    of fields lands in the corrupt-record column and fails the job.
+    """
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in PREPARED_COLUMNS] + [T.StructField(CORRUPT, T.StringType())]
+    )
+    options = dict(CSV_OPTIONS, header="false", multiLine="true", columnNameOfCorruptRecord=CORRUPT)
+    raw = spark.read.schema(schema).options(**options).csv(path)
+    raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
+    return _typed_checked(
+        raw, lambda c: F.col(c), F.col(CORRUPT).isNotNull(), F.coalesce(F.col(CORRUPT), F.lit("")), ("file_name",)
     )
 
 

@@ -28,6 +28,8 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("escapeQuotes", "true")
         .option("quoteAll", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')
         .option("nullValue", "")
         .csv(path)
@@ -35,13 +37,18 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
 
 
 def write_tab_stage(df: DataFrame, path: str) -> None:
-    """A stage result as tab-separated text without header, columns in order."""
+    """A stage result as tab-separated text without header, columns in order.
+
+    Text is written untrimmed, so keys such as commune codes read back exactly.
+    """
     (
         df.write.mode("overwrite")
         .option("sep", "\t")
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
@@ -55,6 +62,8 @@ def read_tab_stage(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 
