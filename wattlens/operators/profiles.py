@@ -176,33 +176,45 @@ def class_factor_modes(classified: DataFrame) -> DataFrame:
     )
 
 
-def _metric_labels(nclass: int, prefixes, unit: str) -> F.Column:
-    """Array of (class, label) structs of one metric, from its cut columns."""
-    bounds = [truncated_number_text(F.col(f"cut_{k}")) for k in range(1, nclass)]
-    entries = []
-    for c in range(nclass):
-        if c == 0:
-            rng = [F.lit("(<"), bounds[0]]
-        elif c == nclass - 1:
-            rng = [F.lit("(>="), bounds[c - 1]]
-        else:
-            rng = [F.lit("(>="), bounds[c - 1], F.lit(",<"), bounds[c]]
-        label = F.concat(F.lit(prefixes[c]), *rng, F.lit(unit + ")"))
-        entries.append(F.struct(F.lit(c).alias("class"), label.alias("label")))
-    return F.array(*entries)
-
-
 def bin_range_labels(cuts: DataFrame) -> DataFrame:
     """The fifteen class labels with their ranges: 'Conso basse(>=5,<7MWh)' and so on.
 
     Bounds are the cuts rounded to 10 decimals, then cut toward zero at 2 decimals;
-    binning itself uses the exact cuts.
+    binning itself uses the exact cuts. Each cut is formatted once per metric row.
     """
-    labels = None
-    for name, _src, nclass, prefixes, unit in CLASS_METRICS:
-        arr = _metric_labels(nclass, prefixes, unit)
-        labels = F.when(F.col("metric") == name, arr) if labels is None else labels.when(F.col("metric") == name, arr)
-    return cuts.select("metric", F.inline(labels))
+    metric = F.col("metric")
+
+    def by_metric(values):
+        expr = None
+        for (name, *_), value in zip(CLASS_METRICS, values):
+            expr = F.when(metric == name, value) if expr is None else expr.when(metric == name, value)
+        return expr
+
+    prefixes = by_metric([F.array(*[F.lit(p) for p in m[3]]) for m in CLASS_METRICS])
+    units = by_metric([F.lit(m[4]) for m in CLASS_METRICS])
+    classes = by_metric([F.lit(m[2]) for m in CLASS_METRICS])
+    texts = cuts.select(
+        "metric",
+        prefixes.alias("prefixes"),
+        units.alias("unit"),
+        classes.alias("classes"),
+        *[truncated_number_text(F.col(f"cut_{k}")).alias(f"b{k}") for k in (1, 2, 3)],
+    )
+    p, u, n = F.col("prefixes"), F.col("unit"), F.col("classes")
+    b1, b2, b3 = F.col("b1"), F.col("b2"), F.col("b3")
+    close = F.concat(u, F.lit(")"))
+    entries = F.array(
+        F.struct(F.lit(0).alias("class"), F.concat(p[0], F.lit("(<"), b1, close).alias("label")),
+        F.struct(F.lit(1).alias("class"), F.concat(p[1], F.lit("(>="), b1, F.lit(",<"), b2, close).alias("label")),
+        F.struct(
+            F.lit(2).alias("class"),
+            F.when(n == 4, F.concat(p[2], F.lit("(>="), b2, F.lit(",<"), b3, close))
+            .otherwise(F.concat(p[2], F.lit("(>="), b2, close))
+            .alias("label"),
+        ),
+        F.struct(F.lit(3).alias("class"), F.concat(F.get(p, 3), F.lit("(>="), b3, close).alias("label")),
+    )
+    return texts.select("metric", F.inline(F.slice(entries, 1, n)))
 
 
 def label_struct(cuts: DataFrame):
