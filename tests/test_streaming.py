@@ -56,9 +56,9 @@ def test_department_counts_and_leaders_stream(spark, data_root, scratch):
     years = sorted({r["year"] for r in pub.select("year").distinct().collect()})
     chunks = [pa.compute.equal(table["year"], y) for y in years]
     out = staged(spark, scratch, table, chunks, jobs.department_counts_stream, "counts")
-    assert rows(spark.read.parquet(out)) == rows(sectors.department_sector_counts(inputs.prepared(spark, folder)))
+    assert rows(jobs.latest_snapshot(spark, out)) == rows(sectors.department_sector_counts(inputs.prepared(spark, folder)))
     out = staged(spark, scratch, table, chunks, jobs.sector_leaders_stream, "leaders")
-    assert rows(spark.read.parquet(out)) == rows(sectors.sector_leaders(inputs.prepared(spark, folder)))
+    assert rows(jobs.latest_snapshot(spark, out)) == rows(sectors.sector_leaders(inputs.prepared(spark, folder)))
 
 
 def test_profiles_stream(spark, data_root, scratch):
@@ -69,7 +69,7 @@ def test_profiles_stream(spark, data_root, scratch):
     chunks = [pa.compute.equal(table["year"], y) for y in years]
     out = staged(spark, scratch, table, chunks, jobs.consumption_profiles_stream, "profiles")
     expected = profiles.consumption_profiles(served_rows(inputs.prepared(spark, folder)))
-    assert rows(spark.read.parquet(out)) == rows(expected)
+    assert rows(jobs.latest_snapshot(spark, out)) == rows(expected)
 
 
 def test_export_ingest_stream_writes_each_line_once(spark, data_root, scratch):

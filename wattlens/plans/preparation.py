@@ -57,7 +57,7 @@ def scan_prepared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the merged table (one row per commune and year) and returns it read back."""
     folder = job_folder(spark, "merge_corrections")
-    deliveries.merge_corrections(inputs.parsed_exports(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    deliveries.merge_corrections(inputs.parsed_exports(spark, data_dir)).write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,8 +43,13 @@ def output_root(spark: SparkSession) -> str:
 
 
 def job_folder(spark: SparkSession, name: str) -> str:
-    """The output folder of a named job under :func:`output_root`; reruns replace it."""
-    return f"{output_root(spark)}/{name}"
+    """A fresh folder for one run of a named job under :func:`output_root`.
+
+    Runs never delete earlier outputs: each run writes to its own folder, named so
+    that folders sort by start time, and the newest run is the current output.
+    """
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Writers for prepared text, tab-separated stage files and report lines.
 
-Every writer replaces its output folder, so a rerun never mixes old and new parts.
+Writers never delete: each writes a folder that must not exist yet, so a run
+never mixes its parts with an earlier run's or removes anything it did not make.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
     """
     (
         df.select(*PREPARED_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("sep", ";")
         .option("header", "false")
         .option("quote", '"')
@@ -42,7 +43,7 @@ def write_tab_stage(df: DataFrame, path: str) -> None:
     Text is written untrimmed, so keys such as commune codes read back exactly.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("sep", "\t")
         .option("header", "false")
         .option("quote", '"')
@@ -75,7 +76,7 @@ def write_report_lines(lines: DataFrame, path: str) -> None:
         lines.repartition(1)
         .sortWithinPartitions("line_number")
         .select("text")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
 

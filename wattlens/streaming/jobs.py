@@ -2,9 +2,10 @@
 
 Every job keeps its progress and state in a checkpoint folder, so after a stop
 and restart each input row is counted exactly once. Aggregations keep one state
-row per department or municipality; results are published by ``foreachBatch``,
-which rewrites the whole result table from the complete state, so replaying a
-batch after a failure writes the same table again.
+row per department or municipality. After every batch, ``foreachBatch`` appends
+the whole current result, tagged with the batch id, to the result table; nothing
+is ever deleted. The current result is the newest batch's rows: a batch replayed
+after a failure appends the same rows again, which readers drop.
 """
 
 from __future__ import annotations
@@ -12,15 +13,15 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from wattlens.operators import profiles, sectors
 from wattlens.operators.prepare import prepared_rows, served_rows
 from wattlens.schema import PREPARED_SCHEMA, PUBLISHED_SCHEMA
-from wattlens.session import job_folder
+from wattlens.session import materialize, output_root
 from wattlens.sources.export_files import parse_export_lines
-from wattlens.sources.sinks import read_tab_stage, write_tab_stage
 
 EXPORT_LINE_SCHEMA = T.StructType(
     [
@@ -64,9 +65,24 @@ def prepare_export_stream(
     return _run(writer, checkpoint, until_caught_up)
 
 
-def _overwrite(folder: str):
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folder)
+BATCH_ID = "batch_id"
+
+
+def append_snapshot(result: DataFrame, folder: str, batch_id: int) -> None:
+    """Appends one batch's complete result, tagged with its batch id."""
+    result.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
+
+
+def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the newest batch in a result table, each once."""
+    table = spark.read.parquet(folder)
+    newest = table.agg(F.max(BATCH_ID)).scalar()
+    return table.where(F.col(BATCH_ID) == newest).drop(BATCH_ID).dropDuplicates()
+
+
+def _snapshots(folder: str):
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_snapshot(batch, folder, batch_id)
 
     return publish
 
@@ -77,7 +93,7 @@ def department_counts_stream(
     """Keeps per-department leading-sector counts of the arriving published rows."""
     rows = prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA))
     counts = sectors.department_sector_counts(rows)
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite(output_dir))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshots(output_dir))
     return _run(writer, checkpoint, until_caught_up)
 
 
@@ -88,27 +104,14 @@ def sector_leaders_stream(
     rows = prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA))
     counts = sectors.department_sector_counts(rows)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
         leaders = sectors.sector_leaders_from_tops(sectors.department_top_sector(batch))
-        leaders.write.mode("overwrite").parquet(output_dir)
+        append_snapshot(leaders, output_dir, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, until_caught_up)
 
 
-COMMUNE_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("commune_code", T.StringType()),
-        T.StructField("mean_res_mwh", T.DoubleType()),
-        T.StructField("collective_pct", T.DoubleType()),
-        T.StructField("surface_band", T.IntegerType()),
-        T.StructField("age_band", T.IntegerType()),
-        T.StructField("heating_pct", T.DoubleType()),
-        T.StructField("population", T.DoubleType()),
-    ]
-)
-
-
 def consumption_profiles_stream(
     spark: SparkSession, table_path: str, output_dir: str, checkpoint: str, until_caught_up: bool = True
 ) -> StreamingQuery:
@@ -119,12 +122,11 @@ def consumption_profiles_stream(
     """
     served = served_rows(prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA)))
     communes = profiles.commune_table(served)
-    snapshot = f"{output_dir}_communes"
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        write_tab_stage(batch, snapshot)
-        current = read_tab_stage(batch.sparkSession, snapshot, COMMUNE_STATE_SCHEMA)
-        profiles.profiles_from_communes(current).write.mode("overwrite").parquet(output_dir)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The per-commune state is read by the cuts and the classification: materialize it once.
+        current = materialize(batch)
+        append_snapshot(profiles.profiles_from_communes(current), output_dir, batch_id)
 
     writer = communes.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, until_caught_up)
@@ -135,8 +137,9 @@ def consumption_profiles_stream(
 
 
 def _folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
+    """Result and checkpoint folders of a stream, stable per source so restarts resume."""
     key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
-    base = f"{job_folder(spark, name)}/{key}"
+    base = f"{output_root(spark)}/{name}/{key}"
     return f"{base}/result", f"{base}/checkpoint"
 
 
@@ -155,18 +158,18 @@ def stream_department_sector_counts(spark: SparkSession, data_dir: str) -> DataF
     source = _table_glob(data_dir, "commune_energy")
     out, ckpt = _folders(spark, "stream_department_sector_counts", source)
     department_counts_stream(spark, source, out, ckpt)
-    return spark.read.parquet(out)
+    return latest_snapshot(spark, out)
 
 
 def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _table_glob(data_dir, "commune_energy")
     out, ckpt = _folders(spark, "stream_sector_leaders", source)
     sector_leaders_stream(spark, source, out, ckpt)
-    return spark.read.parquet(out)
+    return latest_snapshot(spark, out)
 
 
 def stream_consumption_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _table_glob(data_dir, "commune_energy")
     out, ckpt = _folders(spark, "stream_consumption_profiles", source)
     consumption_profiles_stream(spark, source, out, ckpt)
-    return spark.read.parquet(out)
+    return latest_snapshot(spark, out)
