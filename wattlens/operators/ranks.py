@@ -94,7 +94,8 @@ def select_ranks(
             F.when(v < lo, F.struct(F.lit(t).alias("t"), pos.alias("pos"), F.lit(None).cast("double").alias("x")))
             .when(v <= hi, F.struct(F.lit(t).alias("t"), pos.alias("pos"), v.alias("x")))
         )
-    emitted = joined.select(*groups, F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    # explode + where stay in generated code; a lambda filter over the array would not.
+    emitted = joined.select(*groups, F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     counts = emitted.groupBy(*groups, F.col("e.t").alias("t"), F.col("e.pos").alias("pos"), F.col("e.x").alias("x")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
