@@ -105,6 +105,7 @@ def age_total_frequencies(prepared: DataFrame) -> DataFrame:
         prepared.select(age_total_column().alias("age_total"))
         .groupBy("age_total")
         .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), "age_total")
     )
 
 

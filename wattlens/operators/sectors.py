@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlens.functions.expressions import argmax_index, label_of, per_site
-from wattlens.schema import SECTOR_KEYS, SECTOR_LABELS
+from wattlens.schema import SECTOR_KEYS, SECTOR_LABELS, SECTORS
 
 COUNT_COLUMNS = tuple(f"{k}_n" for k in SECTOR_KEYS)
 
@@ -169,3 +169,33 @@ def sector_mean_shares(prepared: DataFrame) -> DataFrame:
         ]
     )
     return means.select(F.inline(entries))
+
+
+# Sums of published figures are taken as decimals, so yearly totals do not depend on partitioning.
+TOTAL_SUM_TYPE = "decimal(38,9)"
+
+
+def sector_totals_by_year(prepared: DataFrame) -> DataFrame:
+    """Per year and sector: sites, consumption and consumption per site as a ratio of sums.
+
+    The ratio is the yearly counterpart of :func:`sector_mean_consumption`, which averages
+    row-level ratios instead; it is null when the sector has no site that year.
+    """
+    sums = []
+    for _label, prefix, _key in SECTORS:
+        for part in ("sites", "total_mwh"):
+            sums.append(F.sum(F.col(f"{prefix}_{part}").cast(TOTAL_SUM_TYPE)).alias(f"{prefix}_{part}"))
+    yearly = prepared.groupBy("year").agg(*sums)
+    entries = []
+    for label, prefix, _key in SECTORS:
+        sites = F.col(f"{prefix}_sites").cast("double")
+        total = F.col(f"{prefix}_total_mwh").cast("double")
+        entries.append(
+            F.struct(
+                F.lit(label).alias("sector"),
+                sites.alias("sites"),
+                total.alias("total_mwh"),
+                F.when(sites != 0, total / sites).alias("mwh_per_site"),
+            )
+        )
+    return yearly.select("year", F.inline(F.array(*entries)))

@@ -115,5 +115,9 @@ def sector_mean_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return sectors.sector_mean_shares(inputs.prepared(spark, data_dir))
 
 
+def sector_totals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sectors.sector_totals_by_year(inputs.prepared(spark, data_dir))
+
+
 def read_sector_report(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_report_lines(spark, f"{output_dir}/final")
