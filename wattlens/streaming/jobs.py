@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from wattlens import __version__
 from wattlens.operators import profiles, sectors
 from wattlens.operators.prepare import prepared_rows, served_rows
 from wattlens.schema import PREPARED_SCHEMA, PUBLISHED_SCHEMA
@@ -137,8 +138,12 @@ def consumption_profiles_stream(
 
 
 def _folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """Result and checkpoint folders of a stream, stable per source so restarts resume."""
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    """Result and checkpoint folders of a stream, stable per source so restarts resume.
+
+    The library version is part of the key: a version that keeps different state
+    starts from a fresh checkpoint instead of reading an incompatible one.
+    """
+    key = hashlib.sha1(f"{__version__}|{source}".encode("utf-8")).hexdigest()[:16]
     base = f"{output_root(spark)}/{name}/{key}"
     return f"{base}/result", f"{base}/checkpoint"
 
