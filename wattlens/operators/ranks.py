@@ -30,13 +30,23 @@ ACCURACY = 10 * GRID
 MARGIN = 2
 
 
+def quantile_grid(value: str, accuracy: int = ACCURACY) -> Column:
+    """``percentile_approx`` at fractions 0, 1/GRID, ..., 1.
+
+    The fraction array is written as one SQL literal, so building the plan costs one
+    call instead of one per fraction.
+    """
+    fractions = ", ".join(f"{i / GRID!r}D" for i in range(GRID + 1))
+    return F.expr(f"percentile_approx(`{value}`, array({fractions}), {int(accuracy)})")
+
+
 def group_stats(values: DataFrame, groups: Sequence[str], value: str, extra: Sequence[Column] = ()) -> DataFrame:
     """Per group: n, min, max, the approximate quantile grid and any ``extra`` aggregates."""
     return values.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.percentile_approx(value, [i / GRID for i in range(GRID + 1)], ACCURACY).alias("grid"),
+        quantile_grid(value).alias("grid"),
         *extra,
     )
 

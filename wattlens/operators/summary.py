@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.operators.ranks import ACCURACY, GRID, select_ranks
+from wattlens.operators.ranks import ACCURACY, GRID, quantile_grid, select_ranks
 from wattlens.schema import NUMERIC_COLUMNS
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -115,7 +115,7 @@ def approx_profile_cuts(metrics_long: DataFrame, accuracy: int = ACCURACY) -> Da
         F.count(F.lit(1)).alias("n"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-        F.percentile_approx("value", [i / GRID for i in range(GRID + 1)], accuracy).alias("grid"),
+        quantile_grid("value", accuracy).alias("grid"),
     )
     n = F.col("n")
     is_pop = F.col("metric") == "population"
