@@ -103,3 +103,14 @@ def test_approx_quartiles_and_distinct_counts(spark, data_root):
     exact = pdf.groupby("department_code").commune_code.nunique()
     for r in summary.approx_communes_per_department(pub).collect():
         assert abs(r["communes"] - exact[r["department_code"]]) <= 0.05 * exact[r["department_code"]]
+
+
+def test_select_ranks_on_a_large_group_with_wide_brackets(spark):
+    n = 200_000
+    df = spark.range(n).select(
+        F.lit("g").alias("g"), ((F.col("id") * 7919) % 100_003 / F.lit(7.0)).alias("value")
+    )
+    values = sorted(((i * 7919) % 100_003) / 7.0 for i in range(n))
+    positions = [0, 1, n // 4, n // 3, (n - 1) // 2, 3 * (n // 4), n - 2, n - 1]
+    got = select_ranks(df, ["g"], "value", [F.lit(p) for p in positions]).first()
+    assert [got[f"rank_{i}"] for i in range(len(positions))] == [values[p] for p in positions]

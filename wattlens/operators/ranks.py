@@ -11,8 +11,10 @@ would sort each group in one task. Instead:
    error, so the bracket holds the target.
 3. One pass over the values counts, per target, the values below its bracket
    and each distinct value inside it, aggregated partially before the shuffle.
-4. A window over one target's bracket only (about 5 n / GRID values) walks the
-   running count to the exact position.
+4. The bracket is cut into SUB_BUCKETS equal-width buckets. Bucket totals are
+   aggregated across tasks; a window over at most SUB_BUCKETS totals finds the
+   bucket holding the position, and a window over that bucket's distinct values
+   only walks the running count to the exact value.
 
 The result is exact. If a bracket ever missed its target, the job fails rather
 than return a wrong value.
@@ -28,6 +30,15 @@ from pyspark.sql import functions as F
 GRID = 1000
 ACCURACY = 10 * GRID
 MARGIN = 2
+SUB_BUCKETS = 10000
+
+
+def _sub_bucket(x: Column, lo: Column, hi: Column) -> Column:
+    """Equal-width bucket of x within [lo, hi], non-decreasing in x (0 when the width is not finite)."""
+    width = hi - lo
+    raw = F.floor((x - lo) / width * F.lit(float(SUB_BUCKETS)))
+    usable = (width > 0) & (F.abs(width) != F.lit(float("inf"))) & ~F.isnan(width)
+    return F.when(usable, F.least(F.greatest(raw, F.lit(0)), F.lit(SUB_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
 
 
 def quantile_grid(value: str, accuracy: int = ACCURACY) -> Column:
@@ -100,33 +111,50 @@ def select_ranks(
     entries = []
     for t in range(k):
         lo, hi, pos = F.col(f"lo_{t}"), F.col(f"hi_{t}"), F.col(f"pos_{t}")
+        key = [F.lit(t).alias("t"), pos.alias("pos"), lo.alias("lo"), hi.alias("hi")]
         entries.append(
-            F.when(v < lo, F.struct(F.lit(t).alias("t"), pos.alias("pos"), F.lit(None).cast("double").alias("x")))
-            .when(v <= hi, F.struct(F.lit(t).alias("t"), pos.alias("pos"), v.alias("x")))
+            F.when(v < lo, F.struct(*key, F.lit(None).cast("double").alias("x")))
+            .when(v <= hi, F.struct(*key, v.alias("x")))
         )
     # explode + where stay in generated code; a lambda filter over the array would not.
     emitted = joined.select(*groups, F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-    counts = emitted.groupBy(*groups, F.col("e.t").alias("t"), F.col("e.pos").alias("pos"), F.col("e.x").alias("x")).agg(
-        F.count(F.lit(1)).alias("cnt")
+    target = [*groups, "t", "pos"]
+    counts = emitted.groupBy(
+        *groups, *[F.col(f"e.{c}").alias(c) for c in ("t", "pos", "lo", "hi", "x")]
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+
+    # Values below the bracket form bucket -1; bracketed values fall into SUB_BUCKETS
+    # equal-width buckets, in value order. Bucket totals are aggregated across tasks;
+    # a window over at most SUB_BUCKETS + 1 totals finds the bucket holding the
+    # position, and only that bucket's distinct values are walked.
+    bucketed = counts.withColumn(
+        "b", F.when(F.col("x").isNull(), F.lit(-1)).otherwise(_sub_bucket(F.col("x"), F.col("lo"), F.col("hi")))
     )
-    # Null x (values below the bracket) sorts first, so the running count starts there.
-    walk = (
-        Window.partitionBy(*groups, "t", "pos")
-        .orderBy(F.col("x").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_bucket = Window.partitionBy(*target).orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chosen = (
+        bucketed.groupBy(*target, "b")
+        .agg(F.sum("cnt").alias("tot"))
+        .withColumn("upto", F.sum("tot").over(by_bucket))
+        .where(F.col("upto") > F.col("pos"))
+        .groupBy(*target)
+        .agg(F.min(F.struct("b", (F.col("upto") - F.col("tot")).alias("offset"))).alias("c"))
+        .select(*target, F.col("c.b").alias("b"), F.col("c.offset").alias("offset"))
     )
+    by_value = Window.partitionBy(*target).orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per target: the broadcast side does not grow with the values.
     found = (
-        counts.withColumn("upto", F.sum("cnt").over(walk))
-        .groupBy(*groups, "t", "pos")
-        .agg(
-            F.min(F.when(F.col("x").isNotNull() & (F.col("upto") > F.col("pos")), F.col("x"))).alias("x"),
-            F.sum(F.when(F.col("x").isNull(), F.col("cnt")).otherwise(F.lit(0))).alias("below"),
-        )
+        bucketed.where(F.col("b") >= 0)
+        .join(F.broadcast(chosen), [*target, "b"])
+        .withColumn("upto", F.col("offset") + F.sum("cnt").over(by_value))
+        .groupBy(*target)
+        .agg(F.min(F.when(F.col("upto") > F.col("pos"), F.col("x"))).alias("x"))
     )
+    # A target whose position lies below its bracket chooses bucket -1 and finds no
+    # value; one above its bracket chooses nothing. Both fail below.
     checked = found.select(
         *groups,
         "t",
-        F.when(F.col("x").isNull() | (F.col("below") > F.col("pos")), F.raise_error(F.lit("rank bracket missed its target")))
+        F.when(F.col("x").isNull(), F.raise_error(F.lit("rank bracket missed its target")))
         .otherwise(F.col("x"))
         .cast("double")
         .alias("x"),
