@@ -34,8 +34,17 @@ EXPORT_LINE_SCHEMA = T.StructType(
 )
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files at ``path`` (a folder, a file or a glob), oldest first."""
+FILES_PER_TRIGGER = 1000
+
+
+def file_stream(
+    spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = FILES_PER_TRIGGER
+) -> DataFrame:
+    """A stream of the Parquet files at ``path`` (a folder, a file or a glob), oldest first.
+
+    Each micro-batch takes at most ``files_per_trigger`` new files, so a backlog is
+    worked off in bounded batches.
+    """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
@@ -53,14 +62,19 @@ def _run(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
 
 
 def prepare_export_stream(
-    spark: SparkSession, lines_path: str, output_dir: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    lines_path: str,
+    output_dir: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Appends the prepared rows of arriving export lines to a Parquet table.
 
     Parsing is per line and stateless; the file sink commits each batch with the
     checkpoint, so a restart neither loses nor repeats a line.
     """
-    lines = file_stream(spark, lines_path, EXPORT_LINE_SCHEMA)
+    lines = file_stream(spark, lines_path, EXPORT_LINE_SCHEMA, files_per_trigger)
     rows = prepared_rows(parse_export_lines(lines))
     writer = rows.writeStream.format("parquet").option("path", output_dir).outputMode("append")
     return _run(writer, checkpoint, until_caught_up)
@@ -89,20 +103,30 @@ def _snapshots(folder: str):
 
 
 def department_counts_stream(
-    spark: SparkSession, table_path: str, output_dir: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    table_path: str,
+    output_dir: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Keeps per-department leading-sector counts of the arriving published rows."""
-    rows = prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA))
+    rows = prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA, files_per_trigger))
     counts = sectors.department_sector_counts(rows)
     writer = counts.writeStream.outputMode("complete").foreachBatch(_snapshots(output_dir))
     return _run(writer, checkpoint, until_caught_up)
 
 
 def sector_leaders_stream(
-    spark: SparkSession, table_path: str, output_dir: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    table_path: str,
+    output_dir: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Publishes the current sector leaders from the running department counts."""
-    rows = prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA))
+    rows = prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA, files_per_trigger))
     counts = sectors.department_sector_counts(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -114,14 +138,19 @@ def sector_leaders_stream(
 
 
 def consumption_profiles_stream(
-    spark: SparkSession, table_path: str, output_dir: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    table_path: str,
+    output_dir: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_trigger: int | None = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Recomputes the profiles from the running per-commune state after every batch.
 
     The state holds each commune's decimal sum, row count and latest traits; the
     cuts are recomputed from all communes seen, so they move with the data.
     """
-    served = served_rows(prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA)))
+    served = served_rows(prepared_rows(file_stream(spark, table_path, PUBLISHED_SCHEMA, files_per_trigger)))
     communes = profiles.commune_table(served)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
