@@ -19,7 +19,16 @@ def folder(data_root):
     return f"{data_root}/sf0.001"
 
 
+_FRAMES = {}
+
+
 def frames(spark, folder):
+    if folder not in _FRAMES:
+        _FRAMES[folder] = _build_frames(spark, folder)
+    return _FRAMES[folder]
+
+
+def _build_frames(spark, folder):
     pub = inputs.published(spark, folder)
     prep = inputs.prepared(spark, folder)
     served = prepare.served_rows(prep)
@@ -49,9 +58,17 @@ def test_outline_columns_are_pruned(spark, folder):
         assert "geo_shape" not in plan and "geo_point" not in plan, name
 
 
-def test_completeness_filters_reach_the_scan(spark, folder):
+def test_completeness_filter_runs_in_the_scan_stage(spark, folder):
     plan = plan_of(frames(spark, folder)["sector_leaders"])
-    assert "PushedFilters: [IsNotNull(year), IsNotNull(commune_name)" in plan
+    scan = plan.index("FileScan parquet")
+    completeness = plan.index("Filter NOT greatest(isnull(year")
+    assert completeness < scan
+    assert "Exchange" not in plan[completeness:scan]
+
+
+def test_served_filter_reaches_the_scan(spark, folder):
+    plan = plan_of(frames(spark, folder)["commune_table"])
+    assert "Not(EqualTo(res_sites,0.0))]" in plan
 
 
 def test_department_counts_aggregate_before_the_shuffle(spark, folder):
@@ -70,3 +87,16 @@ def test_rank_windows_are_partitioned(spark, folder):
     for line in optimized.splitlines():
         if "windowspecdefinition" in line:
             assert "windowspecdefinition(metric" in line
+
+
+def test_each_analysis_scans_the_input_once(spark, folder):
+    prep = inputs.prepared(spark, folder)
+    for df in (sectors.sector_leaders(prep), profiles.commune_profiles(prepare.served_rows(prep))):
+        optimized = optimized_of(df)
+        assert optimized.count("Relation [") == 1
+
+
+def test_skewed_department_costs_one_partial_row_per_task(spark, folder):
+    plan = plan_of(sectors.sector_leaders(inputs.prepared(spark, folder)))
+    first_exchange = plan.index("Exchange hashpartitioning(department_code")
+    assert "partial_count" in plan[first_exchange:]

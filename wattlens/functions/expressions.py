@@ -26,9 +26,15 @@ def is_missing(c, dtype: T.DataType | None = None) -> Column:
 
 
 def all_present(df, columns: Sequence[str]) -> Column:
-    """True when none of the columns holds a missing value."""
+    """True when none of the columns holds a missing value.
+
+    Written as one ``greatest`` over the missing flags rather than a conjunction of
+    per-column tests: the optimizer would otherwise infer and carry a constraint per
+    column through every later join and projection, which costs seconds of planning
+    per query on a 41-column table.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
-    return ~reduce(lambda a, b: a | b, [is_missing(c, types[c]) for c in columns])
+    return ~F.greatest(*[is_missing(c, types[c]) for c in columns])
 
 
 def per_site(total, sites) -> Column:
