@@ -12,6 +12,14 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.wattlens.output.dir"
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -19,13 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
     temporary directory is registered instead; on a cluster the setting is required,
     because a machine-local folder is invisible to other executors.
     """
-    sc = spark.sparkContext
-    current = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    sc = _context(spark)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or (sc.getCheckpointDir() if sc is not None else None)
     if current:
-        if sc.getCheckpointDir() is None:
+        if sc is not None and sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc is None or not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="wattlens-")
     sc.setCheckpointDir(folder)
