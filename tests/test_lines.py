@@ -3,9 +3,7 @@
 import csv
 import math
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import prepared_frame
 from wattlens.operators import deliveries
