@@ -81,3 +81,14 @@ def test_export_ingest_stream_writes_each_line_once(spark, data_root, scratch):
     out = staged(spark, scratch, table, chunks, jobs.prepare_export_stream, "ingest")
     got = spark.read.parquet(out)
     assert rows(got) == rows(preparation.prepare_export_files(spark, folder))
+
+
+def test_a_stream_before_its_first_file_has_an_empty_result(spark, scratch):
+    import os
+
+    src = f"{scratch}/empty-src"
+    os.makedirs(src)
+    jobs.department_counts_stream(spark, src, f"{scratch}/empty-out", f"{scratch}/empty-ckpt")
+    result = jobs.latest_snapshot(spark, f"{scratch}/empty-out", jobs.result_schema(sectors.department_sector_counts))
+    assert result.count() == 0
+    assert result.columns == ["department_code", "res_n", "pro_n", "agri_n", "ind_n", "ter_n", "other_n"]

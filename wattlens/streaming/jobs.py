@@ -14,6 +14,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,13 +89,27 @@ def append_snapshot(result: DataFrame, folder: str, batch_id: int) -> None:
     result.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
 
 
-def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the newest batch in a result table, each once."""
-    table = spark.read.parquet(folder)
+def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows of the newest batch in a result table, each once.
+
+    Before the first batch there is no table; with ``schema`` the result is then empty.
+    """
+    try:
+        table = spark.read.parquet(folder)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     newest = table.agg(F.max(BATCH_ID)).scalar()
     return table.where(F.col(BATCH_ID) == newest).drop(BATCH_ID).dropDuplicates()
 
 
+def result_schema(build) -> T.StructType:
+    """Schema of a stream's result, from the same steps applied to an empty table."""
+    spark = SparkSession.getActiveSession()
+    return build(prepared_rows(spark.createDataFrame([], PUBLISHED_SCHEMA))).schema
+
+
 def _snapshots(folder: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         append_snapshot(batch, folder, batch_id)
@@ -192,18 +207,20 @@ def stream_department_sector_counts(spark: SparkSession, data_dir: str) -> DataF
     source = _table_glob(data_dir, "commune_energy")
     out, ckpt = _folders(spark, "stream_department_sector_counts", source)
     department_counts_stream(spark, source, out, ckpt)
-    return latest_snapshot(spark, out)
+    return latest_snapshot(spark, out, result_schema(sectors.department_sector_counts))
 
 
 def stream_sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _table_glob(data_dir, "commune_energy")
     out, ckpt = _folders(spark, "stream_sector_leaders", source)
     sector_leaders_stream(spark, source, out, ckpt)
-    return latest_snapshot(spark, out)
+    return latest_snapshot(spark, out, result_schema(sectors.sector_leaders))
 
 
 def stream_consumption_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     source = _table_glob(data_dir, "commune_energy")
     out, ckpt = _folders(spark, "stream_consumption_profiles", source)
     consumption_profiles_stream(spark, source, out, ckpt)
-    return latest_snapshot(spark, out)
+    return latest_snapshot(
+        spark, out, result_schema(lambda rows: profiles.profiles_from_communes(profiles.commune_table(served_rows(rows))))
+    )
