@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlens.llm.packing import pack_documents
+from wattlens.llm.repeats import remove_repeats
+from wattlens.llm.simhash import near_duplicates
 from wattlens.llm.token_counts import count_tokens
 from wattlens.llm.token_files import read_token_files, write_token_files
 from wattlens.session import job_folder
@@ -36,3 +39,16 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=1)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its fingerprint in hexadecimal and the first document of its near-duplicate group."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words lost to repeated passages of 20 words and more, and the SHA-256 of the words kept."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))

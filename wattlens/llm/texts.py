@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 
 from wattlens.session import job_folder
@@ -69,3 +70,20 @@ def word_values(words: pa.Array, value=xxhash.xxh3_64_intdigest, dtype=np.uint64
 def owners(ends: np.ndarray) -> np.ndarray:
     """For elements grouped one text after another: the number of the text that each belongs to."""
     return np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Integers as compressed differences; short where neighbours are close."""
+    steps = np.diff(values.astype("<i8"), prepend=np.int64(0))
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes())
+
+
+def unsqueeze(data: bytes) -> np.ndarray:
+    """The integers that :func:`squeeze` was given."""
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
+
+
+def partitions(df: DataFrame) -> int:
+    """Into how many parts shuffled data is dealt."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
