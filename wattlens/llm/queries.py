@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.llm.language import identify_languages, learn_languages
 from wattlens.llm.packing import pack_documents
+from wattlens.llm.quality import learn_quality, score_quality
 from wattlens.llm.repeats import remove_repeats
 from wattlens.llm.simhash import near_duplicates
 from wattlens.llm.token_counts import count_tokens
@@ -24,6 +26,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(folds: int) -> Column:
+    """Which of several equal parts a document belongs to, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the corpus as token files in a new folder and describes each document as read back from them."""
     folder = job_folder(spark, "token-files")
@@ -52,3 +59,18 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, data_dir, "documents"), window=20)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(words.cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the documents is held out from learning."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(4) == 2
+    model = learn_quality(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    scored = score_quality(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a fifth of the documents is held out from learning."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
+    found = identify_languages(documents, learn_languages(documents.filter(~held_out)), min_margin=0.001)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
