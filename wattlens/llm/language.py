@@ -8,6 +8,7 @@ the dictionary counts more than the text's own repetitions; the smallest total n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,26 @@ from wattlens.llm.texts import slices
 UNKNOWN = "und"
 BLOCK = 2048
 DICTIONARY_BYTES = 4096
+# zstandard leaves a few words alone uncompressed. Up to this many bytes, a text is compressed three times over, after
+# words of the dictionary, so that its matches show.
+SHORT = 256
+_LEAD = 300
 _CERTAINTY = 50.0  # a runner-up 2 % larger weighs 1/e of the best
 
 
-def learn_languages(documents: DataFrame, texts_per_language: int = 1000) -> dict[str, bytes]:
+class Language(NamedTuple):
+    """A language's dictionary and its share of the documents learnt from, which decides between equals."""
+
+    dictionary: bytes
+    share: float
+
+
+def learn_languages(documents: DataFrame, texts_per_language: int = 1000) -> dict[str, Language]:
     """A dictionary for each ``lang`` value, from about ``texts_per_language`` whole texts of each, chosen by a hash of
     ``doc_id``. Rows without a language, text or ``doc_id`` teach nothing."""
     known = documents.select("doc_id", "lang", "text").filter("doc_id IS NOT NULL AND lang IS NOT NULL")
     counts = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = {r["lang"]: r["n"] for r in counts.collect()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("n") < F.lit(texts_per_language << 20)
     chosen = known.join(F.broadcast(counts), "lang").filter(draw)
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
@@ -41,7 +54,7 @@ def learn_languages(documents: DataFrame, texts_per_language: int = 1000) -> dic
         longer = f" {row['word']}".encode() + dictionaries.get(row["lang"], b" ")
         if len(longer) <= DICTIONARY_BYTES:
             dictionaries[row["lang"]] = longer
-    return dictionaries
+    return {name: Language(words, sizes[name] / sum(sizes.values())) for name, words in dictionaries.items()}
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -50,18 +63,20 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=short)
 
 
-def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min_margin: float) -> DataFrame:
+def identify_languages(documents: DataFrame, languages: dict[str, Language], min_margin: float) -> DataFrame:
     """One row for each document: ``doc_id``, the likeliest ``language``, its ``score`` (0 to 1) and whether it is
     ``rejected``.
 
     A text is rejected if the second-best language needs less than ``min_margin`` more bytes, as a share. Null texts
     and texts without a letter are rejected as ``und`` with score 0, as all are if no language was learnt.
-    Among equals the first name wins.
+    Of equally short results the more common language wins.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = sorted(dictionaries)
-        compressors = [_compressor(dictionaries[n]) for n in names]
+        names = sorted(languages)
+        compressors = [_compressor(languages[n].dictionary) for n in names]
+        leads = [languages[n].dictionary[-_LEAD:] for n in names]
+        rarity = np.array([-np.log2(languages[n].share) / 8 for n in names])
         for batch in slices(batches):
             texts = batch.column("text")
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(names)
@@ -71,8 +86,12 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], min
                     rows.append((UNKNOWN, 0.0, True))
                     continue
                 data = text.lower().encode()
-                blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
-                sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in compressors], float)
+                if len(data) <= SHORT:
+                    again = (data + b" ") * 3
+                    sizes = rarity + [len(c.compress(lead + again)) for c, lead in zip(compressors, leads, strict=True)]
+                else:
+                    blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+                    sizes = rarity + [sum(len(c.compress(b)) for b in blocks) for c in compressors]
                 over = sizes / sizes.min() - 1
                 best = int(np.argmin(sizes))
                 narrow = len(names) > 1 and float(np.partition(over, 1)[1]) < min_margin
