@@ -63,6 +63,33 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=short)
 
 
+class _Identifier:
+    """The compressors of all languages, made once for each task."""
+
+    def __init__(self, languages: dict[str, Language], min_margin: float):
+        self.names, self.min_margin = sorted(languages), min_margin
+        self.compressors = [_compressor(languages[n].dictionary) for n in self.names]
+        self.leads = [languages[n].dictionary[-_LEAD:] for n in self.names]
+        self.rarity = np.array([-np.log2(languages[n].share) / 8 for n in self.names])
+
+    def __call__(self, texts: pa.Array) -> list[tuple[str, float, bool]]:
+        """The language, score and rejection of each text."""
+        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(self.names)
+        pairs = zip(texts.to_numpy(zero_copy_only=False).tolist(), lettered.tolist(), strict=True)
+        return [self._of(text.lower().encode()) if usable else (UNKNOWN, 0.0, True) for text, usable in pairs]
+
+    def _of(self, data: bytes) -> tuple[str, float, bool]:
+        if len(data) <= SHORT:
+            again = (data + b" ") * 3
+            sizes = self.rarity + [len(c.compress(lead + again)) for c, lead in zip(self.compressors, self.leads, strict=True)]
+        else:
+            blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+            sizes = self.rarity + [sum(len(c.compress(b)) for b in blocks) for c in self.compressors]
+        over = sizes / sizes.min() - 1
+        narrow = len(over) > 1 and float(np.partition(over, 1)[1]) < self.min_margin
+        return self.names[int(np.argmin(sizes))], 1 / float(np.exp(-_CERTAINTY * over).sum()), narrow
+
+
 def identify_languages(documents: DataFrame, languages: dict[str, Language], min_margin: float) -> DataFrame:
     """One row for each document: ``doc_id``, the likeliest ``language``, its ``score`` (0 to 1) and whether it is
     ``rejected``.
@@ -73,30 +100,9 @@ def identify_languages(documents: DataFrame, languages: dict[str, Language], min
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = sorted(languages)
-        compressors = [_compressor(languages[n].dictionary) for n in names]
-        leads = [languages[n].dictionary[-_LEAD:] for n in names]
-        rarity = np.array([-np.log2(languages[n].share) / 8 for n in names])
+        find = _Identifier(languages, min_margin)
         for batch in slices(batches):
-            texts = batch.column("text")
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False) & bool(names)
-            rows = []
-            for text, usable in zip(texts.to_numpy(zero_copy_only=False).tolist(), lettered.tolist(), strict=True):
-                if not usable:
-                    rows.append((UNKNOWN, 0.0, True))
-                    continue
-                data = text.lower().encode()
-                if len(data) <= SHORT:
-                    again = (data + b" ") * 3
-                    sizes = rarity + [len(c.compress(lead + again)) for c, lead in zip(compressors, leads, strict=True)]
-                else:
-                    blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
-                    sizes = rarity + [sum(len(c.compress(b)) for b in blocks) for c in compressors]
-                over = sizes / sizes.min() - 1
-                best = int(np.argmin(sizes))
-                narrow = len(names) > 1 and float(np.partition(over, 1)[1]) < min_margin
-                rows.append((names[best], 1 / float(np.exp(-_CERTAINTY * over).sum()), narrow))
-            named, scores, rejected = zip(*rows, strict=True)
+            named, scores, rejected = zip(*find(batch.column("text")), strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(named, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())],
                 names=["doc_id", "language", "score", "rejected"],
@@ -104,3 +110,14 @@ def identify_languages(documents: DataFrame, languages: dict[str, Language], min
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(identify, "doc_id long, language string, score double, rejected boolean")
+
+
+def keep_identified(documents: DataFrame, languages: dict[str, Language], min_margin: float) -> DataFrame:
+    """The documents that :func:`identify_languages` doesn't reject, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = _Identifier(languages, min_margin)
+        for batch in slices(batches):
+            yield batch.filter(pa.array([not rejected for _, _, rejected in find(batch.column("text"))], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.llm.contamination import find_benchmark_leaks
 from wattlens.llm.language import identify_languages, learn_languages
 from wattlens.llm.packing import pack_documents
 from wattlens.llm.quality import learn_quality, score_quality
@@ -18,6 +19,7 @@ from wattlens.llm.repeats import remove_repeats
 from wattlens.llm.simhash import near_duplicates
 from wattlens.llm.token_counts import count_tokens
 from wattlens.llm.token_files import read_token_files, write_token_files
+from wattlens.llm.toxicity import learn_toxicity, score_toxicity
 from wattlens.session import job_folder
 from wattlens.sources.tables import read_table
 
@@ -74,3 +76,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), fold(5) == 0
     found = identify_languages(documents, learn_languages(documents.filter(~held_out)), min_margin=0.001)
     return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, exact or with other numbers, names or units."""
+    return find_benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the documents is held out from learning."""
+    documents, held_out = read_table(spark, data_dir, "documents"), fold(4) == 2
+    chain = learn_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
+    scored = score_toxicity(documents, chain)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "categories")
