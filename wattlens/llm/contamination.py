@@ -72,7 +72,8 @@ def _block(rows: list) -> BenchmarkBlock:
     ids, texts = [r["item_id"] for r in rows], pa.array([r["text"] for r in rows], pa.string())
     words, ends = split_words(texts)
     hashes, slots = template_hashes(words)
-    begins, counts = np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)
+    counts = np.diff(ends, prepend=0)
+    begins = ends - counts
     listed = words.to_pylist()
     found, items, starts = [], [], []
     for length in sorted({min(WINDOW, int(c)) for c in counts if c >= WINDOW // 2}):
