@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from wattlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA, PUBLISHED_COLUMNS, PUBLISHED_SCHEMA
@@ -14,8 +15,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    builder = SparkSession.builder
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wattlens-ckpt-"))
     session = (
-        SparkSession.builder.master("local[8]")
+        builder.master("local[8]")
         .appName("wattlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -23,10 +27,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="wattlens-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     session.conf.set("spark.wattlens.output.dir", tempfile.mkdtemp(prefix="wattlens-out-"))
     yield session
 

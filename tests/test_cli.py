@@ -1,5 +1,7 @@
 """The command line runs both analyses on a folder of prepared text."""
 
+from pathlib import Path
+
 from wattlens.__main__ import main
 from wattlens.operators import profiles, sectors
 from wattlens.operators.prepare import served_rows
@@ -19,5 +21,21 @@ def test_command_line_reports(spark, data_root, scratch, capsys):
         for r in profiles.profile_report_text(profiles.consumption_profiles(served_rows(prepared))).orderBy("line_number").collect()
     ]
     assert printed == expected
-    written = spark.read.text(f"{scratch}/out-sector/final").collect()
+    written = spark.read.text(f"{scratch}/out-sector/run-*/final").collect()
     assert [r["value"] for r in written] == expected[: len(written)]
+
+
+def test_from_delivered_files_to_both_reports(spark, data_root, scratch, capsys):
+    """Delivered files go through ``prepare`` and ``all``, or straight through ``reports``, to the same lines; a second
+    run to the same folder works."""
+    delivered = Path(scratch, "delivered")
+    delivered.mkdir()
+    for row in spark.read.parquet(f"{data_root}/sf0.001/export_files.parquet").collect():
+        Path(delivered, row["file_name"]).write_text(row["content"], encoding="utf-8", newline="")
+    main(["prepare", str(delivered), f"{scratch}/prepared"])
+    (prepared,) = Path(scratch, "prepared").glob("run-*")
+    main(["all", str(prepared), f"{scratch}/reports"])
+    first = capsys.readouterr().out
+    main(["reports", str(delivered), f"{scratch}/reports"])
+    assert capsys.readouterr().out == first != ""
+    assert len(list(Path(scratch, "reports").glob("run-*"))) == 2

@@ -1,5 +1,8 @@
 """Streams stopped part-way and restarted end with exactly the batch results."""
 
+import os
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -7,6 +10,7 @@ from wattlens.operators import profiles, sectors
 from wattlens.operators.prepare import served_rows
 from wattlens.plans import inputs, preparation
 from wattlens.schema import PUBLISHED_COLUMNS
+from wattlens.session import shared_dir
 from wattlens.streaming import jobs
 
 
@@ -67,7 +71,9 @@ def test_profiles_stream(spark, data_root, scratch):
     table = arrow_of(pub.select(*PUBLISHED_COLUMNS))
     years = sorted({r["year"] for r in pub.select("year").distinct().collect()})
     chunks = [pa.compute.equal(table["year"], y) for y in years]
+    kept = set(os.listdir(urlparse(shared_dir(spark)).path))
     out = staged(spark, scratch, table, chunks, jobs.consumption_profiles_stream, "profiles")
+    assert not [f for f in set(os.listdir(urlparse(shared_dir(spark)).path)) - kept if f.startswith("temporary-")]
     expected = profiles.consumption_profiles(served_rows(inputs.prepared(spark, folder)))
     assert rows(jobs.latest_snapshot(spark, out)) == rows(expected)
 

@@ -13,4 +13,4 @@ stream, and offers approximate variants for very large inputs. Every job is a la
 Spark DataFrame plan built from built-in expressions.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,47 +1,59 @@
-"""Command line: run an analysis on a folder of prepared text files.
+"""Command line: prepare delivered files and run the analyses.
 
-    python -m wattlens sector   INPUT OUTPUT
-    python -m wattlens profiles INPUT OUTPUT
-    python -m wattlens all      INPUT OUTPUT
+    python -m wattlens prepare  DELIVERED OUTPUT
+    python -m wattlens sector   PREPARED OUTPUT
+    python -m wattlens profiles PREPARED OUTPUT
+    python -m wattlens all      PREPARED OUTPUT
+    python -m wattlens reports  DELIVERED OUTPUT
 
-(or ``spark-submit path/to/wattlens/__main__.py sector INPUT OUTPUT`` on a cluster).
+(or ``spark-submit path/to/wattlens/__main__.py sector PREPARED OUTPUT`` on a cluster).
 
-INPUT holds headerless ';'-separated prepared files (every part file is read, a
-malformed record fails the run). OUTPUT must not exist yet; the stages and final
-reports are written below it and the final reports are printed.
+DELIVERED holds ';'-separated files with a header as published, PREPARED headerless ones as ``prepare`` writes
+them; every file is read, and a malformed prepared record fails the run. ``reports`` goes from delivered files to
+both reports. Each run writes to a new folder below OUTPUT, whose name is printed to standard error; final
+reports are printed to standard output.
 """
 
 from __future__ import annotations
 
 import argparse
+import sys
 
 from pyspark.sql import SparkSession
 
 from wattlens.operators import profiles, sectors
-from wattlens.plans.preparation import read_prepared_text
+from wattlens.plans.preparation import read_prepared_text, run_prepare
 from wattlens.plans.profile_analysis import run_profile_analysis
-from wattlens.plans.reports import run_reports
+from wattlens.plans.reports import reports_from_exports, run_reports
 from wattlens.plans.sector_analysis import run_sector_analysis
+from wattlens.session import run_folder
+from wattlens.sources.export_files import read_export_folder
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="wattlens", description=__doc__.splitlines()[0])
-    parser.add_argument("analysis", choices=["sector", "profiles", "all"])
-    parser.add_argument("input", help="folder of prepared text files")
-    parser.add_argument("output", help="new folder for the stages and reports")
+    parser.add_argument("task", choices=["prepare", "sector", "profiles", "all", "reports"])
+    parser.add_argument("input", help="folder of text files")
+    parser.add_argument("output", help="folder that takes a new folder for this run")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"wattlens-{args.analysis}").getOrCreate()
-    rows = read_prepared_text(spark, args.input)
-    if args.analysis == "sector":
-        lines = sectors.sector_report_text(run_sector_analysis(spark, rows, args.output))
-    elif args.analysis == "profiles":
-        lines = profiles.profile_report_text(run_profile_analysis(spark, rows, args.output))
+    spark = SparkSession.builder.appName(f"wattlens-{args.task}").getOrCreate()
+    output = run_folder(args.output)
+    print(f"writing to {output}", file=sys.stderr)
+    if args.task == "prepare":
+        run_prepare(read_export_folder(spark, args.input), output)
+    elif args.task == "reports":
+        reports_from_exports(spark, args.input, output)
+    elif args.task == "all":
+        run_reports(spark, read_prepared_text(spark, args.input), output)
     else:
-        run_reports(spark, rows, args.output, show=True)
-        return
-    for row in lines.orderBy("line_number").toLocalIterator():
-        print(row["text"])
+        rows = read_prepared_text(spark, args.input)
+        if args.task == "sector":
+            lines = sectors.sector_report_text(run_sector_analysis(spark, rows, output))
+        else:
+            lines = profiles.profile_report_text(run_profile_analysis(spark, rows, output))
+        for row in lines.orderBy("line_number").toLocalIterator():
+            print(row["text"])
 
 
 if __name__ == "__main__":

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from wattlens.functions.expressions import col_of
 
 # An unquoted empty field is read as null, a quoted one ("") as the empty string.
-_NEVER_PRESENT = "\u0000"
+NEVER_PRESENT = "\u0000"
 
 CSV_OPTIONS = {
     "sep": ";",
     "quote": '"',
     "escape": '"',
-    "nullValue": _NEVER_PRESENT,
+    "nullValue": NEVER_PRESENT,
     "emptyValue": "",
+    # A quoted field may hold line breaks, which stay as they are.
+    "multiLine": "true",
     "mode": "PERMISSIVE",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -59,6 +61,9 @@ def split_fields(line, names: Sequence[str]) -> Column:
 
 
 def missing_token(field, tokens: Sequence[str]) -> Column:
-    """True when a text field is null, empty or one of the missing-value tokens."""
-    f = col_of(field)
-    return f.isNull() | (f == "") | f.isin(list(tokens))
+    """True when a text field is empty or one of the missing-value tokens; null when it is null.
+
+    The tokens are one constant array: a comparison for each would make the code generated for 43 columns too
+    large to compile.
+    """
+    return F.array_contains(F.array(F.lit(""), *[F.lit(t) for t in tokens]), col_of(field))

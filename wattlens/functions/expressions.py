@@ -48,6 +48,26 @@ def per_site(total, sites) -> Column:
     )
 
 
+def exact_sum(c, decimals: int) -> Column:
+    """Sum over rows that doesn't depend on their order: finite values add up as decimals.
+
+    Infinite values make the sum infinite, both signs together NaN. A finite value too large for
+    a decimal fails the job instead of dropping out. Null without a value.
+    """
+    c, infinity = col_of(c), F.lit(float("inf"))
+    finite = F.when(F.abs(c) < infinity, c)
+    exact = finite.try_cast(f"decimal(38,{decimals})")
+    message = F.concat(F.lit("value too large to add exactly: "), c.cast("string"))
+    exact = F.when(finite.isNotNull() & exact.isNull(), F.raise_error(message).cast(f"decimal(38,{decimals})")).otherwise(exact)
+    plus, minus, nan = F.max(c == infinity), F.max(c == -infinity), F.max(F.isnan(c))
+    return (
+        F.when(nan | (plus & minus), F.lit(float("nan")))
+        .when(plus, infinity)
+        .when(minus, -infinity)
+        .otherwise(F.sum(exact).cast("double"))
+    )
+
+
 def left_sum(columns: Sequence) -> Column:
     """Adds the columns strictly left to right."""
     return reduce(lambda a, b: a + b, [col_of(c) for c in columns])

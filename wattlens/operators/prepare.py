@@ -22,7 +22,6 @@ from wattlens.schema import (
     AGE_BAND_LABELS,
     AGE_COLUMNS,
     BAND_TOLERANCE,
-
     PREPARED_COLUMNS,
     PUBLISHED_COLUMNS,
     SURFACE_BAND_LABELS,
@@ -150,7 +149,7 @@ def column_profile(published: DataFrame) -> DataFrame:
     return totals.select(F.inline(F.array(*entries))).select(
         "stage", "column", "position",
         F.coalesce(F.col("non_missing"), F.lit(0)).cast("long").alias("non_missing"),
-        F.col("rows").cast("long").alias("rows"),
+        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
     )
 
 

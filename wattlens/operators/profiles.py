@@ -15,23 +15,26 @@ from pyspark.sql import functions as F
 from wattlens.functions.expressions import (
     argmax_index,
     class_by_cuts,
+    exact_sum,
     label_of,
     truncated_number_text,
 )
 from wattlens.operators.prepare import age_band_index, surface_band_index
-from wattlens.operators.ranks import select_ranks
+from wattlens.operators.ranks import Hold, select_ranks
 from wattlens.schema import AGE_BAND_LABELS, CLASS_METRICS, PROFILE_FACTORS, SURFACE_BAND_LABELS
 from wattlens.session import materialize
 
 # Residential means are summed as decimals so the result does not depend on how
 # rows are partitioned: the cuts are values of these means, and a last-bit
 # difference between two evaluations could move a municipality across a cut.
-MEAN_SUM_TYPE = "decimal(38,12)"
+MEAN_DECIMALS = 12
 
 
-def commune_table(served: DataFrame) -> DataFrame:
+def commune_table(served: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per commune_code with the mean and the latest row's traits as ordinals.
 
+    With ``by`` columns there is one for each of their values too.
+
     The latest row is the one with the greatest (year, collective_pct, heating_pct,
     population, surface band, age band); max over a struct compares left to right,
     and like the sum it is computed partially before the shuffle.
@@ -44,14 +47,15 @@ def commune_table(served: DataFrame) -> DataFrame:
         surface_band_index().alias("surface_band"),
         age_band_index().alias("age_band"),
     )
-    agg = served.groupBy("commune_code").agg(
-        F.sum(F.col("res_avg_mwh").cast(MEAN_SUM_TYPE)).alias("_sum"),
+    agg = served.groupBy(*by, "commune_code").agg(
+        exact_sum("res_avg_mwh", MEAN_DECIMALS).alias("_sum"),
         F.count(F.lit(1)).alias("_rows"),
         F.max(latest).alias("_latest"),
     )
     return agg.select(
+        *by,
         "commune_code",
-        (F.col("_sum").cast("double") / F.col("_rows")).alias("mean_res_mwh"),
+        (F.col("_sum") / F.col("_rows")).alias("mean_res_mwh"),
         F.col("_latest.collective_pct").alias("collective_pct"),
         F.col("_latest.surface_band").alias("surface_band"),
         F.col("_latest.age_band").alias("age_band"),
@@ -74,27 +78,29 @@ def commune_profiles(served: DataFrame) -> DataFrame:
     )
 
 
-def commune_metrics_long(communes: DataFrame) -> DataFrame:
+def commune_metrics_long(communes: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Four rows per commune: (metric, value) for conso, housing, heating and population."""
     entries = F.array(
         *[F.struct(F.lit(name).alias("metric"), F.col(src).cast("double").alias("value")) for name, src, *_ in CLASS_METRICS]
     )
-    return communes.select("commune_code", F.inline(entries))
+    return communes.select(*by, "commune_code", F.inline(entries))
 
 
-def profile_cuts(metrics_long: DataFrame) -> DataFrame:
+def profile_cuts(metrics_long: DataFrame, by: tuple[str, ...] = (), hold: Hold = materialize) -> DataFrame:
     """min, max and rank-based cuts per metric.
 
     With n values sorted ascending, cuts sit at 0-based positions k * (n // 4) for
     k = 1, 2, 3 (population: k * (n // 3), k = 1, 2). These are not standard
-    quantiles: 10, 20, ..., 70 give 20, 30, 40.
+    quantiles: 10, 20, ..., 70 give 20, 30, 40. With ``by`` columns each of their groups has
+    its own cuts.
     """
     n = F.col("n")
     is_pop = F.col("metric") == "population"
     q = F.when(is_pop, F.floor(n / 3)).otherwise(F.floor(n / 4)).cast("long")
     positions = [q, 2 * q, F.when(is_pop, F.lit(None)).otherwise(3 * q)]
-    ranked = select_ranks(metrics_long.select("metric", "value"), ["metric"], "value", positions)
+    ranked = select_ranks(metrics_long.select(*by, "metric", "value"), [*by, "metric"], "value", positions, hold=hold)
     return ranked.select(
+        *by,
         "metric",
         "min",
         "max",
@@ -164,6 +170,53 @@ def class_factor_counts(classified: DataFrame) -> DataFrame:
     return wide.select("conso_class", F.inline(entries))
 
 
+def profile_cuts_by_year(served: DataFrame) -> DataFrame:
+    """The cuts that each year's rows give on their own."""
+    yearly = materialize(commune_table(served, ("year",)))
+    return profile_cuts(commune_metrics_long(yearly, ("year",)), ("year",))
+
+
+def consumption_class_moves(served: DataFrame) -> DataFrame:
+    """How many municipalities went from which consumption class to which between a year and the next.
+
+    Each year's own cuts apply, so a move is one relative to the others. Municipalities that stay count
+    too; those without a row in either year don't.
+    """
+    yearly = materialize(commune_table(served, ("year",)).select("year", "commune_code", F.col("mean_res_mwh").alias("value")))
+    cuts = profile_cuts(yearly.withColumn("metric", F.lit("conso")), ("year",))
+    # One row of cuts for each year of data.
+    classed = yearly.join(F.broadcast(cuts.select("year", "cut_1", "cut_2", "cut_3")), "year")
+    classed = classed.select("year", "commune_code", class_by_cuts("value", ["cut_1", "cut_2", "cut_3"]).alias("to_class"))
+    before = F.lag(F.struct("year", "to_class")).over(Window.partitionBy("commune_code").orderBy("year"))
+    moves = classed.withColumn("before", before).where(F.col("before.year") == F.col("year") - 1)
+    return moves.groupBy("year", F.col("before.to_class").alias("from_class"), "to_class").agg(F.count(F.lit(1)).alias("communes"))
+
+
+def factor_strength(counts: DataFrame) -> DataFrame:
+    """Cramér's V between consumption class and each factor, from the output of :func:`class_factor_counts`.
+
+    0 means that the factor tells nothing about the class, 1 that it settles it; null if there is only one class
+    or level.
+    """
+    factor, n = Window.partitionBy("factor"), F.col("n")
+    cells = counts.select(
+        "factor",
+        "n",
+        F.sum("n").over(factor).alias("communes"),
+        F.sum("n").over(Window.partitionBy("factor", "conso_class")).alias("of_class"),
+        F.sum("n").over(Window.partitionBy("factor", "level")).alias("of_level"),
+        "conso_class",
+        "level",
+    )
+    expected = F.col("of_class") * F.col("of_level") / F.col("communes")
+    cells = cells.withColumn("excess", F.when(expected > 0, (n - expected) * (n - expected) / expected))
+    classes = F.count_distinct(F.when(F.col("of_class") > 0, F.col("conso_class")))
+    levels = F.count_distinct(F.when(F.col("of_level") > 0, F.col("level")))
+    totals = cells.groupBy("factor", "communes").agg(F.sum("excess").alias("chi_square"), F.least(classes, levels).alias("k"))
+    v = F.when(F.col("k") > 1, F.sqrt(F.col("chi_square") / (F.col("communes") * (F.col("k") - 1))))
+    return totals.select("factor", "communes", "chi_square", v.alias("cramers_v"))
+
+
 def class_factor_modes(classified: DataFrame) -> DataFrame:
     """Per consumption class, each factor's most frequent level, ties to the lowest level."""
     wide = class_level_counts(classified)
@@ -247,13 +300,13 @@ def labelled_profiles(modes: DataFrame, cuts: DataFrame) -> DataFrame:
     )
 
 
-def profiles_from_communes(communes: DataFrame) -> DataFrame:
+def profiles_from_communes(communes: DataFrame, hold: Hold = materialize) -> DataFrame:
     """Per consumption class present, the labels of the five modal factor levels.
 
     ``communes`` is the output of :func:`commune_table`; it is read by the cuts and
     by the classification, so callers should pass a materialized table.
     """
-    cuts = profile_cuts(commune_metrics_long(communes))
+    cuts = profile_cuts(commune_metrics_long(communes), hold=hold)
     classified = classify_communes(communes, cuts)
     return labelled_profiles(class_factor_modes(classified), cuts)
 

@@ -22,11 +22,16 @@ than return a wrong value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattlens.session import materialize
+
+# Computes a table once for its several readers.
+Hold = Callable[[DataFrame], DataFrame]
+
 GRID = 1000
 ACCURACY = 10 * GRID
 MARGIN = 2
@@ -34,11 +39,21 @@ SUB_BUCKETS = 10000
 
 
 def _sub_bucket(x: Column, lo: Column, hi: Column) -> Column:
-    """Equal-width bucket of x within [lo, hi], non-decreasing in x (0 when the width is not finite)."""
-    width = hi - lo
-    raw = F.floor((x - lo) / width * F.lit(float(SUB_BUCKETS)))
-    usable = (width > 0) & (F.abs(width) != F.lit(float("inf"))) & ~F.isnan(width)
-    return F.when(usable, F.least(F.greatest(raw, F.lit(0)), F.lit(SUB_BUCKETS - 1))).otherwise(F.lit(0)).cast("int")
+    """Equal-width bucket of x within [lo, hi], non-decreasing in x.
+
+    Brackets too wide for a finite width are divided by the logarithm of the values.
+    """
+
+    def scaled(v: Column) -> Column:
+        largest = F.lit(1.7976931348623157e308)
+        return F.signum(v) * F.log1p(F.least(F.abs(v), largest))
+
+    def part(v: Column, a: Column, b: Column) -> Column:
+        raw = F.floor((v - a) / (b - a) * F.lit(float(SUB_BUCKETS)))
+        return F.when(b > a, F.least(F.greatest(raw, F.lit(0)), F.lit(SUB_BUCKETS - 1))).otherwise(F.lit(0))
+
+    finite = F.abs(hi - lo) < F.lit(float("inf"))
+    return F.when(finite, part(x, lo, hi)).otherwise(part(scaled(x), scaled(lo), scaled(hi))).cast("int")
 
 
 def quantile_grid(value: str, accuracy: int = ACCURACY) -> Column:
@@ -68,9 +83,13 @@ def select_ranks(
     value: str,
     positions: Sequence[Column],
     extra: Sequence[Column] = (),
+    hold: Hold = materialize,
 ) -> DataFrame:
     """Values at 0-based sorted positions within each group.
 
+    Reads ``values`` twice: for the statistics and for the counts around the positions. Both
+    results are small and kept through ``hold``.
+
     ``values`` holds the group columns and a non-null, non-NaN ``value``.
     ``positions`` are Column expressions over ``n`` (group size) and the group
     columns; a null position yields a null result. Returns the group columns, n,
@@ -79,7 +98,7 @@ def select_ranks(
     """
     groups = list(groups)
     k = len(positions)
-    stats = group_stats(values, groups, value, extra)
+    stats = hold(group_stats(values, groups, value, extra))
     extra_names = [c for c in stats.columns if c not in (*groups, "n", "min", "max", "grid")]
 
     step = F.lit(float(GRID)) / F.col("n")
@@ -119,9 +138,11 @@ def select_ranks(
     # explode + where stay in generated code; a lambda filter over the array would not.
     emitted = joined.select(*groups, F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
     target = [*groups, "t", "pos"]
-    counts = emitted.groupBy(
-        *groups, *[F.col(f"e.{c}").alias(c) for c in ("t", "pos", "lo", "hi", "x")]
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = hold(
+        emitted.groupBy(*groups, *[F.col(f"e.{c}").alias(c) for c in ("t", "pos", "lo", "hi", "x")]).agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+    )
 
     # Values below the bracket form bucket -1; bracketed values fall into SUB_BUCKETS
     # equal-width buckets, in value order. Bucket totals are aggregated across tasks;

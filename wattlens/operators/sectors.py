@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlens.functions.expressions import argmax_index, label_of, per_site
+from wattlens.functions.expressions import argmax_index, exact_sum, label_of, per_site
 from wattlens.schema import SECTOR_KEYS, SECTOR_LABELS, SECTORS
 
 COUNT_COLUMNS = tuple(f"{k}_n" for k in SECTOR_KEYS)
@@ -172,7 +172,7 @@ def sector_mean_shares(prepared: DataFrame) -> DataFrame:
 
 
 # Sums of published figures are taken as decimals, so yearly totals do not depend on partitioning.
-TOTAL_SUM_TYPE = "decimal(38,9)"
+TOTAL_DECIMALS = 9
 
 
 def sector_totals_by_year(prepared: DataFrame) -> DataFrame:
@@ -184,12 +184,11 @@ def sector_totals_by_year(prepared: DataFrame) -> DataFrame:
     sums = []
     for _label, prefix, _key in SECTORS:
         for part in ("sites", "total_mwh"):
-            sums.append(F.sum(F.col(f"{prefix}_{part}").cast(TOTAL_SUM_TYPE)).alias(f"{prefix}_{part}"))
+            sums.append(exact_sum(f"{prefix}_{part}", TOTAL_DECIMALS).alias(f"{prefix}_{part}"))
     yearly = prepared.groupBy("year").agg(*sums)
     entries = []
     for label, prefix, _key in SECTORS:
-        sites = F.col(f"{prefix}_sites").cast("double")
-        total = F.col(f"{prefix}_total_mwh").cast("double")
+        sites, total = F.col(f"{prefix}_sites"), F.col(f"{prefix}_total_mwh")
         entries.append(
             F.struct(
                 F.lit(label).alias("sector"),

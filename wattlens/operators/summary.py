@@ -96,7 +96,7 @@ def approx_describe_quartiles(published: DataFrame, accuracy: int = ACCURACY) ->
     )
 
 
-def approx_communes_per_department(published: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_communes_per_department(published: DataFrame, rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of the distinct commune codes per department."""
     return published.groupBy("department_code").agg(
         F.approx_count_distinct("commune_code", rsd).cast("double").alias("communes")

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlens.operators import deliveries, prepare, summary
 from wattlens.plans import inputs
-from wattlens.schema import PREPARED_COLUMNS
 from wattlens.session import job_folder
 from wattlens.sources.prepared_files import read_prepared_folder
 from wattlens.sources.sinks import write_prepared_csv
 
 
 def run_prepare(published: DataFrame, output_dir: str) -> DataFrame:
-    """Writes the prepared rows of a published table as ';' text to ``output_dir``."""
-    rows = prepare.prepared_rows(published)
-    write_prepared_csv(rows, output_dir)
-    return rows
+    """Writes the prepared rows of a published table as ';' text to ``output_dir``, a new folder, and returns
+    them read back."""
+    write_prepared_csv(prepare.prepared_rows(published), output_dir)
+    return read_prepared_text(published.sparkSession, output_dir)
 
 
 def read_prepared_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,16 +33,12 @@ def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the prepared rows and returns what the written files read back to."""
-    folder = job_folder(spark, "export_prepared_csv")
-    write_prepared_csv(inputs.prepared(spark, data_dir), folder)
-    return read_prepared_text(spark, folder)
+    return run_prepare(inputs.published(spark, data_dir), job_folder(spark, "export_prepared_csv"))
 
 
 def prepare_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the delivered files with their headers and exports their prepared rows."""
-    rows = prepare.prepared_rows(inputs.parsed_exports(spark, data_dir))
-    write_prepared_csv(rows, job_folder(spark, "prepare_export_files"))
-    return rows.select(*PREPARED_COLUMNS)
+    return run_prepare(inputs.parsed_exports(spark, data_dir), job_folder(spark, "prepare_export_files"))
 
 
 def scan_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +56,11 @@ def merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def territory_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumption by territory from the delivered files with later corrections applied."""
+    return deliveries.territory_consumption(deliveries.merge_corrections(inputs.parsed_exports(spark, data_dir)))
+
+
 def export_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.export_file_checks(inputs.export_lines(spark, data_dir))
 

@@ -118,6 +118,18 @@ def class_factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.class_factor_counts(_classified(spark, data_dir))
 
 
+def consumption_factor_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.factor_strength(materialize(class_factor_counts(spark, data_dir)))
+
+
+def profile_cuts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.profile_cuts_by_year(served_rows(inputs.prepared(spark, data_dir)))
+
+
+def consumption_class_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.consumption_class_moves(served_rows(inputs.prepared(spark, data_dir)))
+
+
 def class_factor_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.class_factor_modes(_classified(spark, data_dir))
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from wattlens.operators import profiles, sectors
 from wattlens.plans import inputs
+from wattlens.plans.preparation import run_prepare
 from wattlens.plans.profile_analysis import run_profile_analysis
 from wattlens.plans.sector_analysis import run_sector_analysis
 from wattlens.session import job_folder
+from wattlens.sources.export_files import read_export_folder
 
 
 def run_reports(spark: SparkSession, prepared: DataFrame, output_dir: str, show: bool = True) -> DataFrame:
@@ -33,5 +35,11 @@ def run_reports(spark: SparkSession, prepared: DataFrame, output_dir: str, show:
     return lines
 
 
+def reports_from_exports(spark: SparkSession, export_dir: str, output_dir: str, show: bool = True) -> DataFrame:
+    """Takes a folder of delivered files to both reports, over prepared text in ``<output_dir>/prepared``."""
+    prepared = run_prepare(read_export_folder(spark, export_dir), f"{output_dir}/prepared")
+    return run_reports(spark, prepared, output_dir, show)
+
+
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports(spark, inputs.prepared(spark, data_dir), job_folder(spark, "run_all_reports"))

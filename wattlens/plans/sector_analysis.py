@@ -48,7 +48,7 @@ def read_counts_stage(spark: SparkSession, folder: str) -> DataFrame:
 def run_sector_analysis(spark: SparkSession, prepared: DataFrame, output_dir: str) -> DataFrame:
     """Writes ``<output_dir>/counts`` and ``<output_dir>/final``; returns the leaders.
 
-    Both folders are replaced on rerun.
+    ``output_dir`` must be new: earlier results are never overwritten or removed.
     """
     counts_dir, final_dir = f"{output_dir}/counts", f"{output_dir}/final"
     write_counts_stage(prepared, counts_dir)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,24 +22,14 @@ def _context(spark: SparkSession):
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
-
-    On a local master with no such setting, a fresh folder under the system's
-    temporary directory is registered instead; on a cluster the setting is required,
-    because a machine-local folder is invisible to other executors.
-    """
+    """The folder named by ``spark.checkpoint.dir``, which all executors must share."""
     sc = _context(spark)
     current = spark.conf.get(CHECKPOINT_CONF, None) or (sc.getCheckpointDir() if sc is not None else None)
-    if current:
-        if sc is not None and sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(current)
-        return current.rstrip("/")
-    if sc is None or not sc.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="wattlens-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    return folder
+    if not current:
+        raise RuntimeError(f"start the session with {CHECKPOINT_CONF} set to a folder shared by all executors")
+    if sc is not None and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(current)
+    return current.rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:
@@ -50,14 +41,19 @@ def output_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/wattlens-output"
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a named job under :func:`output_root`.
+def run_folder(base: str) -> str:
+    """A fresh folder below ``base`` for one run.
 
-    Runs never delete earlier outputs: each run writes to its own folder, named so
-    that folders sort by start time, and the newest run is the current output.
+    Runs never delete earlier outputs: each writes to its own folder, named so that folders
+    sort by start time, and the newest run is the current output.
     """
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{output_root(spark)}/{name}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a named job under :func:`output_root`."""
+    return run_folder(f"{output_root(spark)}/{name}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -68,3 +64,26 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that keeps a table in the shared folder until the block ends.
+
+    For jobs that run again and again: unlike checkpoints, the tables don't pile up. Only folders
+    made within the block are removed.
+    """
+    made: list[str] = []
+
+    def hold(df: DataFrame) -> DataFrame:
+        folder = f"{shared_dir(spark)}/temporary-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        made.append(folder)
+        return spark.read.schema(df.schema).parquet(folder)
+
+    try:
+        yield hold
+    finally:
+        for folder in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

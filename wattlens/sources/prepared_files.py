@@ -12,24 +12,26 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wattlens.functions.delimited import CSV_OPTIONS, field_count, split_fields
+from wattlens.functions.delimited import field_count, split_fields, strip_line_end
 from wattlens.schema import MEASURE_COLUMNS, PREPARED_COLUMNS, TEXT_COLUMNS
+from wattlens.sources.records import read_records
 
-CORRUPT = "_corrupt_record"
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+# Plain or exponent notation; a cast alone would also take '1.5f', 'NaN' or ' 1.5 '.
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _typed_checked(df: DataFrame, field, malformed: Column, record: Column, keep) -> DataFrame:
     """Types the 41 fields and fails the job on the first malformed record."""
-    year = field("year").try_cast("int")
-    measures = [field(c).try_cast("double") for c in MEASURE_COLUMNS]
+    year = F.when(field("year").rlike(WHOLE_NUMBER), field("year").try_cast("int"))
+    measures = [F.when(field(c).rlike(NUMBER), field(c).try_cast("double")) for c in MEASURE_COLUMNS]
     bad = malformed | reduce(lambda a, b: a | b, [m.isNull() for m in [year] + measures])
     message = F.concat(F.lit("malformed prepared line: "), F.substring(record, 1, 200))
     checked = df.where(F.when(bad, F.raise_error(message)).otherwise(F.lit(True)))
     return checked.select(
         year.alias("year"),
-        *[field(c).alias(c) for c in TEXT_COLUMNS],
+        *[F.coalesce(field(c), F.lit("")).alias(c) for c in TEXT_COLUMNS],
         *[m.alias(c) for m, c in zip(measures, MEASURE_COLUMNS)],
         *keep,
     )
@@ -53,20 +55,15 @@ def parse_prepared_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
 
 
 def read_prepared_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Typed prepared rows from every part file of a folder of prepared text.
+    """Typed prepared rows, with their ``file_name``, from every file of a folder of prepared text.
 
-    Spark's CSV reader handles quoted line breaks; a record with the wrong number
-    of fields lands in the corrupt-record column and fails the job.
+    Quoted fields may hold line breaks. A quote left open at the end of a file fails the job like
+    any other malformed record.
     """
-    schema = T.StructType(
-        [T.StructField(c, T.StringType()) for c in PREPARED_COLUMNS] + [T.StructField(CORRUPT, T.StringType())]
-    )
-    options = dict(CSV_OPTIONS, header="false", multiLine="true", columnNameOfCorruptRecord=CORRUPT)
-    raw = spark.read.schema(schema).options(**options).csv(path)
-    raw = raw.withColumn("file_name", F.col("_metadata.file_name"))
-    return _typed_checked(
-        raw, lambda c: F.col(c), F.col(CORRUPT).isNotNull(), F.coalesce(F.col(CORRUPT), F.lit("")), ("file_name",)
-    )
+    records = read_records(spark, path)
+    message = F.concat(F.lit("quote left open: "), F.substring("record", 1, 200))
+    closed = records.where(F.when(F.col("open"), F.raise_error(message)).otherwise(F.lit(True)))
+    return parse_prepared_lines(closed.select("file_name", strip_line_end("record").alias("line")), ("file_name",))
 
 
 def read_prepared_line_table(spark: SparkSession, path: str) -> DataFrame:

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wattlens.functions.delimited import NEVER_PRESENT
 from wattlens.schema import PREPARED_COLUMNS
 
+# Text is read back by one task for each file; files of this many rows keep tasks small.
+ROWS_PER_FILE = 1_000_000
+
 
 def write_prepared_csv(df: DataFrame, path: str) -> None:
     """Headerless ';'-separated text, 41 columns in order, no row index.
@@ -33,6 +37,7 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .option("emptyValue", '""')
         .option("nullValue", "")
+        .option("maxRecordsPerFile", str(ROWS_PER_FILE))
         .csv(path)
     )
 
@@ -62,6 +67,9 @@ def read_tab_stage(spark: SparkSession, path: str, schema: T.StructType) -> Data
         .option("header", "false")
         .option("quote", '"')
         .option("escape", '"')
+        # An empty text was written as "", a missing value as nothing.
+        .option("nullValue", NEVER_PRESENT)
+        .option("emptyValue", "")
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from wattlens import __version__
 from wattlens.operators import profiles, sectors
 from wattlens.operators.prepare import prepared_rows, served_rows
 from wattlens.schema import PREPARED_SCHEMA, PUBLISHED_SCHEMA
-from wattlens.session import materialize, output_root
+from wattlens.session import output_root, temporary_tables
 from wattlens.sources.export_files import parse_export_lines
 
 EXPORT_LINE_SCHEMA = T.StructType(
@@ -86,7 +86,7 @@ BATCH_ID = "batch_id"
 
 def append_snapshot(result: DataFrame, folder: str, batch_id: int) -> None:
     """Appends one batch's complete result, tagged with its batch id."""
-    result.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
+    result.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_ID).parquet(folder)
 
 
 def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType | None = None) -> DataFrame:
@@ -96,8 +96,8 @@ def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType | Non
     """
     try:
         table = spark.read.parquet(folder)
-    except AnalysisException:
-        if schema is None:
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     newest = table.agg(F.max(BATCH_ID)).scalar()
@@ -169,9 +169,9 @@ def consumption_profiles_stream(
     communes = profiles.commune_table(served)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The per-commune state is read by the cuts and the classification: materialize it once.
-        current = materialize(batch)
-        append_snapshot(profiles.profiles_from_communes(current), output_dir, batch_id)
+        # The cuts and the classification read the per-commune state; it is kept only while they do.
+        with temporary_tables(batch.sparkSession) as hold:
+            append_snapshot(profiles.profiles_from_communes(hold(batch), hold), output_dir, batch_id)
 
     writer = communes.writeStream.outputMode("complete").foreachBatch(publish)
     return _run(writer, checkpoint, until_caught_up)
@@ -193,7 +193,8 @@ def _folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
 
 
 def _table_glob(data_dir: str, name: str) -> str:
-    return f"{data_dir.rstrip('/')}/{name}.parquet*"
+    # A stream's source must be a folder or a pattern; this one matches the table alone, file or folder.
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def stream_prepare_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
