@@ -89,6 +89,13 @@ def test_template_words():
     assert template_word("Train,") != template_word("train") and template_word("train.")[0] == "train"
 
 
+def test_a_long_passage_of_a_longer_item_leaks(spark):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(200)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(["a", *words[50:70], "b"])), (2, " ".join(["a", *words[50:65], "b"]))], "doc_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in find_benchmark_leaks(docs, items).collect()] == [(1, 1)]
+
+
 def test_benchmark_leaks_also_with_other_values(spark, odd_documents, no_documents):
     question = "the train of Anna leaves at 9 h and goes 120 km to Bern so when does Anna reach Bern if it never stops"
     changed = question.replace("Anna", "Otto").replace("Bern", "Rom").replace("120 km", "75 mi").replace("9", "11")

@@ -22,6 +22,8 @@ from wattlens.llm.repeats import window_hashes
 from wattlens.llm.texts import owners, slices, split_words, stored
 
 WINDOW = 8
+# So many windows in a row are a passage of twenty words, too long for chance in an item of any length.
+LONG_PASSAGE = 13
 # Units of measure and currencies that count as placeholders after a number.
 UNITS = frozenset("mm cm m km g kg mg t l ml s min h d ms hz w kw kwh mwh v a j k °c °f % € $ £ eur usd gbp in ft yd mi lb oz mph".split())
 _NUMBER = re.compile(r"[+\-]?\d[\d.,:/]*")
@@ -110,8 +112,8 @@ def _consistent(block: BenchmarkBlock, item: int, words: list[str], shift: int,
     return sum(best.values()) / sum(pairs.values()), any(a != b for a, b in pairs)
 
 
-def _search(texts: pa.Array, block: BenchmarkBlock) -> Iterator[tuple[int, int, float, float, bool]]:
-    """(text, item, coverage, consistency, exchanged) for all that share windows."""
+def _search(texts: pa.Array, block: BenchmarkBlock) -> Iterator[tuple[int, int, int, float, float, bool]]:
+    """(text, item, shared windows, coverage, consistency, exchanged) for all that share windows."""
     words, ends = split_words(texts)
     hashes, _ = template_hashes(words)
     owner, begins = owners(ends), np.concatenate([[0], ends[:-1]])
@@ -136,13 +138,15 @@ def _search(texts: pa.Array, block: BenchmarkBlock) -> Iterator[tuple[int, int,
         here = hits[a:b][hits[a:b, 2] == shifts[np.argmax(times)]]
         covered = np.unique((here[:, 3:4] + np.arange(WINDOW))[np.arange(WINDOW) < here[:, 4:5]])
         own = words.slice(begins[text], ends[text] - begins[text]).to_numpy(zero_copy_only=False)
-        yield text, item, len(here) / block.sizes[item], *_consistent(block, item, own, int(shifts[np.argmax(times)]), covered)
+        yield text, item, len(here), len(here) / block.sizes[item], *_consistent(block, item, own, int(shifts[np.argmax(times)]), covered)
 
 
 def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_consistency: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item in it: ``doc_id``, ``item_id``, ``coverage`` (share of the item's
     windows found in one place), ``consistency`` of exchanged values and whether any were ``exchanged``.
 
+    A leak covers ``min_coverage`` of the item or a passage of twenty words.
+
     Equal benchmark texts count as one item under their smallest ``item_id``. Items of fewer than four words can't be
     told from chance and are left out, as are null texts. Repeated documents are reported each; a document without
     ``doc_id`` is reported with null.
@@ -163,7 +167,7 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverag
         def search(batches: Iterator[pa.RecordBatch], block: BenchmarkBlock = block) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 ids = batch.column("doc_id").to_pylist()
-                hits = [(ids[t], block.ids[i], c, fit, new) for t, i, c, fit, new in _search(batch.column("text"), block) if c >= min_coverage and fit >= min_consistency]
+                hits = [(ids[t], block.ids[i], c, fit, new) for t, i, n, c, fit, new in _search(batch.column("text"), block) if (c >= min_coverage or n >= LONG_PASSAGE) and fit >= min_consistency]
                 if hits:
                     columns = zip(*hits, strict=True)
                     types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_())

@@ -57,17 +57,25 @@ def present(texts: pa.Array, numbers: dict[str, int] | None) -> tuple[np.ndarray
 
 
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weights of a logistic regression, the constant last, by Newton's method."""
+    """Weights of a logistic regression, the constant last, by Newton's method with steps halved until they help."""
     x = np.concatenate([x, np.ones((len(x), 1))], axis=1)
     ridge = np.diag([penalty] * (x.shape[1] - 1) + [1e-3])
     w = np.zeros(x.shape[1])
     w[-1] = np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))
-    for _ in range(15):
+
+    def loss(w: np.ndarray) -> float:
+        z = x @ w
+        return float(np.logaddexp(0, z).sum() - y @ z + w @ ridge @ w / 2)
+
+    now = loss(w)
+    for _ in range(25):
         p = _probability(x @ w)
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
-        w += step
+        while (after := loss(w + step)) > now and np.abs(step).max() >= 1e-4:
+            step /= 2
         if np.abs(step).max() < 1e-4:
             break
+        w, now = w + step, after
     return w
 
 
