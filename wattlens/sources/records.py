@@ -32,7 +32,9 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     lines = lines.withColumn("odd", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2)
     # For each part of a file: its quotes, and how many records start in it in either case.
     parts = lines.groupBy(*part).agg(
-        (F.sum("quotes") % 2).alias("quotes"), F.count_if(F.col("odd") == 0).alias("starts_0"), F.count_if(F.col("odd") == 1).alias("starts_1")
+        (F.sum("quotes") % 2).alias("quotes"),
+        F.count_if(F.col("odd") == 0).alias("starts_0"),
+        F.count_if(F.col("odd") == 1).alias("starts_1"),
     )
     before = Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("inside", F.coalesce(F.sum("quotes").over(before), F.lit(0)) % 2)
