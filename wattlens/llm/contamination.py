@@ -25,11 +25,15 @@ WINDOW = 8
 # So many windows in a row are a passage of twenty words, too long for chance in an item of any length.
 LONG_PASSAGE = 13
 # Units of measure and currencies that count as placeholders after a number.
-UNITS = frozenset("mm cm m km g kg mg t l ml s min h d ms hz w kw kwh mwh v a j k °c °f % € $ £ eur usd gbp in ft yd mi lb oz mph".split())
+UNITS = frozenset(
+    "mm cm m km g kg mg t l ml s min h d ms hz w kw kwh mwh v a j k °c °f % € $ £ eur usd gbp in ft yd mi lb oz mph".split()
+)
 _NUMBER = re.compile(r"[+\-]?\d[\d.,:/]*")
 _EDGE = re.compile(r"^[^\w%€$£°+\-]+|[^\w%€$£°]+$")
 NUMBER, NAME, UNIT = "\0number", "\0name", "\0unit"
 BLOCK_WORDS = 2_000_000
+_NUMBERS = {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(), "consistency": pa.float64()}
+_LEAK = pa.schema([*_NUMBERS.items(), ("exchanged", pa.bool_())])
 
 
 def template_word(word: str) -> tuple[str, str]:
@@ -89,7 +93,8 @@ def _block(rows: list) -> BenchmarkBlock:
         found.append(windows[chosen])
         items.append(owner[chosen])
         starts.append(chosen - begins[owner[chosen]])
-    found, items, starts = (np.concatenate([np.zeros(0, t), *x]).astype(t) for x, t in ((found, np.uint64), (items, np.int64), (starts, np.int64)))
+    found = np.concatenate([np.zeros(0, np.uint64), *found])
+    items, starts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (items, starts))
     order = np.argsort(found, kind="stable")
     spans = list(zip(begins.tolist(), ends.tolist(), strict=True))
     return BenchmarkBlock(
@@ -121,16 +126,19 @@ def _search(texts: pa.Array, block: BenchmarkBlock) -> Iterator[tuple[int, int,
     for length in block.lengths:
         windows = window_hashes(hashes, length)
         low = np.searchsorted(block.hashes, windows)
-        equal = np.flatnonzero((low < len(block.hashes)) & (block.hashes[np.minimum(low, len(block.hashes) - 1)] == windows)) if len(block.hashes) else np.zeros(0, int)
+        known = np.append(block.hashes, np.uint64(0))[low] == windows
+        equal = np.flatnonzero(known & (low < len(block.hashes)))
         equal = equal[equal + length <= ends[owner[equal]]]
         high = np.searchsorted(block.hashes, windows[equal], side="right")
         many = high - low[equal]
         at = np.repeat(low[equal] - (np.cumsum(many) - many), many) + np.arange(many.sum())
         text, start = np.repeat(owner[equal], many), np.repeat(equal, many)
-        hits.append(np.stack([text, block.items[at], start - begins[text] - block.starts[at], block.starts[at], np.full(len(at), length)], axis=1))
+        shift = start - begins[text] - block.starts[at]
+        hits.append(np.stack([text, block.items[at], shift, block.starts[at], np.full(len(at), length)], axis=1))
     hits = np.concatenate([np.zeros((0, 5), np.int64), *hits])
     hits = hits[np.lexsort(hits.T[::-1])]
-    edges = np.flatnonzero(np.concatenate([[True], (np.diff(hits[:, :2], axis=0) != 0).any(axis=1), [True]])) if len(hits) else np.zeros(1, int)
+    changes = np.flatnonzero(np.diff(hits[:, :2], axis=0).any(axis=1)) + 1
+    edges = np.concatenate([[0], changes, [len(hits)]]) if len(hits) else np.zeros(1, int)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         text, item = hits[a, :2].tolist()
         # The passage lies where most of its windows agree on the distance between item and document.
@@ -141,7 +149,9 @@ def _search(texts: pa.Array, block: BenchmarkBlock) -> Iterator[tuple[int, int,
         yield text, item, len(here), len(here) / block.sizes[item], *_consistent(block, item, own, int(shifts[np.argmax(times)]), covered)
 
 
-def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_consistency: float = 0.8) -> DataFrame:
+def find_benchmark_leaks(
+    documents: DataFrame, benchmark: DataFrame, min_coverage: float = 0.5, min_consistency: float = 0.8
+) -> DataFrame:
     """One row for each document and benchmark item in it: ``doc_id``, ``item_id``, ``coverage`` (share of the item's
     windows found in one place), ``consistency`` of exchanged values and whether any were ``exchanged``.
 
@@ -167,11 +177,13 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, min_coverag
         def search(batches: Iterator[pa.RecordBatch], block: BenchmarkBlock = block) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 ids = batch.column("doc_id").to_pylist()
-                hits = [(ids[t], block.ids[i], c, fit, new) for t, i, n, c, fit, new in _search(batch.column("text"), block) if (c >= min_coverage or n >= LONG_PASSAGE) and fit >= min_consistency]
+                hits = [
+                    {"doc_id": ids[text], "item_id": block.ids[item], "coverage": covered, "consistency": fit, "exchanged": new}
+                    for text, item, n, covered, fit, new in _search(batch.column("text"), block)
+                    if (covered >= min_coverage or n >= LONG_PASSAGE) and fit >= min_consistency
+                ]
                 if hits:
-                    columns = zip(*hits, strict=True)
-                    types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.bool_())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "item_id", "coverage", "consistency", "exchanged"])
+                    yield pa.RecordBatch.from_pylist(hits, _LEAK)
 
         hits = rows.mapInArrow(search, schema)
         found.append(hits if blocks == 1 else stored(hits, "benchmark-hits"))

@@ -54,7 +54,8 @@ class WordEncoder:
         steps = [s["type"] for s in first.get("pretokenizers", [])]
         # Byte-level: a space belongs to the word after it. Lower-casing ones drop white space.
         self.spaced = first.get("type") == "ByteLevel" and first["use_regex"] and not first["add_prefix_space"] and not normalizer
-        dropping = steps == ["Split", "ByteLevel"] and first["pretokenizers"][0]["invert"] and r"[^\s\p{L}\p{N}]+" in first["pretokenizers"][0]["pattern"].get("Regex", "")
+        dropping = steps == ["Split", "ByteLevel"] and first["pretokenizers"][0]["invert"]
+        dropping = dropping and r"[^\s\p{L}\p{N}]+" in first["pretokenizers"][0]["pattern"].get("Regex", "")
         self.by_word = self.spaced or dropping and "Lowercase" in str(normalizer)
         self.characters = _byte_characters()
         self._forget()

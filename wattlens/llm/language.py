@@ -59,7 +59,9 @@ def learn_languages(documents: DataFrame, texts_per_language: int = 1000) -> dic
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    short = zstandard.ZstdCompressionParameters.from_level(3, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=16, write_content_size=False)
+    short = zstandard.ZstdCompressionParameters.from_level(
+        3, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=16, write_content_size=False
+    )
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=short)
 
 

@@ -87,12 +87,14 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int, capacity:
     by_task = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("pieces")), "piece-counts")
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("pieces").alias("n")).collect()}
     # The plan holds a few rows for each length up to the capacity, however many documents there are.
-    plan = spark.createDataFrame(fill_sequences(counts, capacity), "length long, first_rank long, alike long, first_sequence long, offset long")
+    columns = "length long, first_rank long, alike long, first_sequence long, offset long"
+    plan = spark.createDataFrame(fill_sequences(counts, capacity), columns)
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_task.withColumn("base", F.coalesce(F.sum("pieces").over(before), F.lit(0))).drop("pieces")
     ranked = pieces.join(ranks, ["length", "task"]).withColumn("rank", F.col("base") + F.col("place"))
     nth = F.col("rank") - F.col("first_rank")
-    placed = ranked.alias("p").join(F.broadcast(plan).alias("s"), (F.col("p.length") == F.col("s.length")) & (nth >= 0) & (nth < F.col("alike")))
+    fits = (F.col("p.length") == F.col("s.length")) & (nth >= 0) & (nth < F.col("alike"))
+    placed = ranked.alias("p").join(F.broadcast(plan).alias("s"), fits)
     return placed.select(
         "doc_id", "start", "p.length", "ids_crc32", "doc_tokens", (F.col("first_sequence") + nth).alias("sequence_id"), "offset"
     )

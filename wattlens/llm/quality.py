@@ -57,7 +57,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     coded = words.dictionary_encode()
     codes = coded.indices.to_numpy().astype(np.int64)
     lengths = pc.utf8_length(coded.dictionary).to_numpy(zero_copy_only=False)[codes] if len(words) else np.zeros(0)
-    marked = pc.match_substring_regex(coded.dictionary, r"[^\pL\pN.,;:!?'\-]").to_numpy(zero_copy_only=False)[codes] if len(words) else np.zeros(0)
+    unusual = pc.match_substring_regex(coded.dictionary, r"[^\pL\pN.,;:!?'\-]").to_numpy(zero_copy_only=False)
+    marked = unusual[codes] if len(words) else np.zeros(0)
 
     def of_words(values: np.ndarray) -> np.ndarray:
         return np.bincount(owner, values, n)
@@ -119,7 +120,8 @@ def _tree_of_one(g: np.ndarray, h: np.ndarray) -> np.ndarray:
     """The best tree of up to three leaves over the bins of a feature, as one value for each bin."""
     left_g, left_h = np.concatenate([[0], np.cumsum(g)]), np.concatenate([[0], np.cumsum(h)])
     a, b = np.triu_indices(len(g) + 1)
-    gains = _gain(left_g[a], left_h[a]) + _gain(left_g[b] - left_g[a], left_h[b] - left_h[a]) + _gain(left_g[-1] - left_g[b], left_h[-1] - left_h[b])
+    middle = _gain(left_g[b] - left_g[a], left_h[b] - left_h[a])
+    gains = _gain(left_g[a], left_h[a]) + middle + _gain(left_g[-1] - left_g[b], left_h[-1] - left_h[b])
     k = int(np.argmax(gains))
     out = np.empty(len(g))
     for low, high in ((0, a[k]), (a[k], b[k]), (b[k], len(g))):
@@ -141,7 +143,8 @@ def _tree_of_two(g: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, float]:
 
 def fit_quality(features: np.ndarray, good: np.ndarray, rounds: int = 120, rate: float = 0.15, pairs: int = 6) -> AdditiveModel:
     """Learns the tables from features and labels (1 for good). Without rows of both kinds the score is constant."""
-    edges = [np.unique(np.quantile(features[:, i], np.linspace(0, 1, 33)[1:-1])) if len(features) else np.zeros(0) for i in range(len(FEATURES))]
+    shares = np.linspace(0, 1, 33)[1:-1] if len(features) else []
+    edges = [np.unique(np.quantile(column, shares)) if len(column) else np.zeros(0) for column in features.T]
     share = (good.sum() + 0.5) / (len(good) + 1.0)
     model = AdditiveModel(edges, float(np.log(share / (1 - share))), [np.zeros(len(e) + 1) for e in edges], {})
     if len(good) == 0 or good.min() == good.max():

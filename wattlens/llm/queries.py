@@ -88,4 +88,5 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), fold(4) == 2
     chain = learn_toxicity(documents, read_table(spark, data_dir, "labels").filter(~held_out))
     scored = score_toxicity(documents, chain)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "categories")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "categories")

@@ -94,13 +94,14 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
             # The part stands for the lowest byte of its hashes.
             kept = np.ascontiguousarray((hashes[order] >> np.uint64(8)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7])
             edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1)) if len(order) else np.zeros(1, int)
+            part, docs, starts = part[order], docs[order], starts[order]
             rows = [
-                {"part": int(part[order[a]]), "hashes": kept[a:b].tobytes(), "docs": squeeze(docs[order[a:b]]), "starts": squeeze(starts[order[a:b]])}
+                {"part": int(part[a]), "hashes": kept[a:b].tobytes(), "docs": squeeze(docs[a:b]), "starts": squeeze(starts[a:b])}
                 for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)
             ]
             yield pa.RecordBatch.from_pylist(rows, _BLOCK)
 
-    def judge(table: pa.Table) -> pa.Table:
+    def find_later(table: pa.Table) -> pa.Table:
         blocks = table.to_pylist()
         passed = [b for b in blocks if b["hashes"] is None]
         counted = [b for b in blocks if b["hashes"] is not None]
@@ -126,7 +127,7 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").filter("doc_id IS NOT NULL")
     blocks = rows.mapInArrow(send, "part int, hashes binary, docs binary, starts binary")
-    return blocks.groupBy("part").applyInArrow(judge, "part int, docs binary, starts binary")
+    return blocks.groupBy("part").applyInArrow(find_later, "part int, docs binary, starts binary")
 
 
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:

@@ -62,8 +62,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             with files.open_output_stream(f"{root}/{name}.{kind}") as out:
                 out.write(values.astype("<i8").tobytes())
         first = None if unnamed else int(docs[0])
-        row = {"name": name, "width": width, "documents": len(docs), "unnamed": unnamed, "tokens": int(offsets[-1]), "first_doc": first}
-        yield pa.RecordBatch.from_pylist([row], pa.schema([("name", pa.string()), ("width", pa.int32()), *((c, pa.int64()) for c in ("documents", "unnamed", "tokens", "first_doc"))]))
+        counts = {"documents": len(docs), "unnamed": unnamed, "tokens": int(offsets[-1]), "first_doc": first}
+        schema = pa.schema([("name", pa.string()), ("width", pa.int32()), *((c, pa.int64()) for c in counts)])
+        yield pa.RecordBatch.from_pylist([{"name": name, "width": width, **counts}], schema)
 
     ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(write, PART_SCHEMA).write.parquet(f"{folder}/written")
@@ -92,11 +93,13 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             offsets = _load(files, f"{root}/{part['name']}.offsets", "<i8")
             docs = _load(files, f"{root}/{part['name']}.documents", "<i8")
             sums = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            named = np.arange(len(docs)) < part["unnamed"]
+            ids_of = pa.array(np.array(docs), mask=np.arange(len(docs)) < part["unnamed"])
+            starts, sizes = pa.array(offsets[:-1] + part["base"]), pa.array(np.diff(offsets))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(docs), mask=named), pa.array(offsets[:-1] + part["base"]), pa.array(np.diff(offsets)), pa.array(sums, pa.int64())],
+                [ids_of, starts, sizes, pa.array(sums, pa.int64())],
                 names=["doc_id", "start", "n_tokens", "ids_crc32"],
             )
 
     parts = spark.read.schema(f"{PART_SCHEMA}, base long").parquet(f"{folder}/parts")
-    return parts.repartition(spark.sparkContext.defaultParallelism * 4).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    spread = parts.repartition(spark.sparkContext.defaultParallelism * 4)
+    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

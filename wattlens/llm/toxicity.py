@@ -141,8 +141,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 8000, pe
     each = listed.select("lang", "toxic", F.explode("features").alias("feature"))
     # Features of toxic texts rank by how much more often they are toxic than texts are.
     tests = {TOXIC: F.col("toxic")} | {name: F.when(F.col("lang") == name, F.col("toxic")).otherwise(0) for name in languages}
-    totals = sample.agg(F.count("*").alias("n"), *(F.sum(t).alias(f"t{i}") for i, t in enumerate(tests.values()))).first()
-    seen = each.groupBy("feature").agg(F.count("*").alias("n"), *(F.sum(t).alias(f"t{i}") for i, t in enumerate(tests.values()))).filter("n >= 3")
+    counted = [F.count("*").alias("n"), *(F.sum(t).alias(f"t{i}") for i, t in enumerate(tests.values()))]
+    totals = sample.agg(*counted).first()
+    seen = each.groupBy("feature").agg(*counted).filter("n >= 3")
     seen, features = stored(seen, "toxicity-features"), set()
     for i in range(len(tests)):
         share = (totals[f"t{i}"] or 0) / max(totals["n"], 1)
@@ -155,7 +156,8 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, most: int = 8000, pe
         has[i, r["features"]] = 1
     toxic = np.array([r["toxic"] for r in rows], float)
     by_language = [toxic * np.array([r["lang"] == name for r in rows], float) for name in languages]
-    return fit_chain(has, np.stack([*by_language, toxic], axis=1), known, [f"{TOXIC}_{name}" for name in languages] + [TOXIC], per_category)
+    categories = [*(f"{TOXIC}_{name}" for name in languages), TOXIC]
+    return fit_chain(has, np.stack([*by_language, toxic], axis=1), known, categories, per_category)
 
 
 def _measured(sample: DataFrame, features: list[str]) -> DataFrame:
@@ -166,7 +168,8 @@ def _measured(sample: DataFrame, features: list[str]) -> DataFrame:
             pairs, _ = present(batch.column("text"), numbers)
             ends = np.searchsorted(pairs[:, 0], np.arange(batch.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(pairs[:, 1], pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "lang", "toxic")), lists], names=["doc_id", "lang", "toxic", "features"])
+            kept = [batch.column(c) for c in ("doc_id", "lang", "toxic")]
+            yield pa.RecordBatch.from_arrays([*kept, lists], names=["doc_id", "lang", "toxic", "features"])
 
     typed = sample.select(F.col("doc_id").cast("long"), "lang", "toxic", "text")
     return typed.mapInArrow(measure, "doc_id long, lang string, toxic int, features array<int>")
@@ -186,7 +189,8 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain) -> DataFrame:
             has[pairs[:, 0], pairs[:, 1]] = 1
             found = chain.predict(has)
             each = pa.array([list(zip(chain.categories, p, strict=True)) for p in found.tolist()], pa.map_(pa.string(), pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found[:, -1]), each], names=["doc_id", "score", "categories"])
+            columns = [batch.column("doc_id"), pa.array(found[:, -1]), each]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "score", "categories"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(score, "doc_id long, score double, categories map<string,double>")
