@@ -46,7 +46,7 @@ class WordEncoder:
     pattern isn't known to end a piece at white space encode whole texts.
     """
 
-    def __init__(self, content: str, capacity: int = 1_000_000):
+    def __init__(self, content: str, capacity: int = 600_000):
         self.library = Tokenizer.from_str(content)
         self.capacity = capacity
         config = json.loads(content)

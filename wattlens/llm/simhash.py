@@ -36,7 +36,8 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        # Each shingle becomes several Python objects for a moment, so slices are small.
+        for batch in slices(batches, 1 << 20):
             words, ends = split_words(pc.ascii_lower(batch.column("text")))
             begins = np.concatenate([[0], ends[:-1]])
             text = " ".join(words.to_numpy(zero_copy_only=False).tolist()).encode()
@@ -61,18 +62,16 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, fingerprint long")
 
 
-def _cells(points: np.ndarray) -> np.ndarray:
-    """The grid cell of each point in every projection, one row for each projection."""
+def _cells(points: np.ndarray) -> Iterator[np.ndarray]:
+    """The grid cells of the points, one projection after another."""
     values = np.arange(256)
     in_grid = sum((((values >> 2 * i) & 1) + ((values >> 2 * i + 1) & 1)) * 3**i for i in range(4)).astype(np.uint64)
     blocks = in_grid[np.ascontiguousarray(points).view(np.uint8).reshape(-1, BLOCKS)].T
-    cells = []
     for number, chosen in enumerate(combinations(range(BLOCKS), BLOCKS // 2)):
         cell = np.full(len(points), number, np.uint64)
         for b in chosen:
             cell = cell * np.uint64(81) + blocks[b]
-        cells.append(cell)
-    return np.stack(cells)
+        yield cell
 
 
 def _scatter(cells: np.ndarray, parts: int) -> np.ndarray:
@@ -103,23 +102,21 @@ def near_links(points: DataFrame, distance: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("fingerprint").to_numpy().view(np.uint64)
-            for start in range(0, len(values), 1 << 16):
-                some = values[start : start + (1 << 16)]
-                part = _scatter(_cells(some), parts).ravel()
-                order = np.argsort(part.astype(np.uint16 if parts < 1 << 16 else np.int64), kind="stable")
+            for start in range(0, len(values), 1 << 15):
+                some = values[start : start + (1 << 15)]
+                part = np.concatenate([_scatter(c, parts).astype(np.uint16 if parts < 1 << 16 else np.int64) for c in _cells(some)])
+                order = np.argsort(part, kind="stable")
                 edges = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1, append=-1))
                 points = np.tile(some, projections)[order]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part[order[edges[:-1]]].astype(np.int32)), pa.array([points[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)], pa.binary())],
-                    names=["part", "points"],
-                )
+                blocks = [points[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+                heads = part[order[edges[:-1]]].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(blocks, pa.binary())], names=["part", "points"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         part = key[0].as_py()
         points = np.unique(np.frombuffer(b"".join(table.column("points").to_pylist()), "<u8"))
-        cells = _cells(points)
-        own = _scatter(cells, parts) == part
-        cell, point = cells[own], np.broadcast_to(points, cells.shape)[own]
+        here = [(c[own], points[own]) for c in _cells(points) for own in [_scatter(c, parts) == part]]
+        cell, point = (np.concatenate(x) for x in zip(*here, strict=True))
         order = np.argsort(cell, kind="stable")
         cell, point = cell[order], point[order]
         edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]])) if len(cell) else np.zeros(1, int)
@@ -128,7 +125,8 @@ def near_links(points: DataFrame, distance: int) -> DataFrame:
         # Small cells: all pairs at once, by how far apart they stand. Large ones: searched group by group.
         small = np.repeat(sizes <= 8, sizes)
         for step in range(1, 8):
-            near = np.flatnonzero((cell[step:] == cell[:-step]) & small[step:] & (np.bitwise_count(point[step:] ^ point[:-step]) <= distance))
+            close = np.bitwise_count(point[step:] ^ point[:-step]) <= distance
+            near = np.flatnonzero((cell[step:] == cell[:-step]) & small[step:] & close)
             found.append(np.stack([point[near + step], point[near]], axis=1))
         for i in np.flatnonzero(sizes > 8).tolist():
             found.append(np.array(list(_linked(point[edges[i] : edges[i + 1]], distance)), np.uint64).reshape(-1, 2))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from wattlens.session import job_folder
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -34,14 +34,16 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
     """
     for batch in batches:
         at = batch.schema.get_field_index("text")
-        batch = batch.set_column(at, "text", pc.fill_null(batch.column(at), ""))
-        ends = np.cumsum(pc.binary_length(batch.column(at)).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(), dtype=np.int64)
         start = 0
         while start < len(ends):
             before = int(ends[start - 1]) if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
-            yield batch.slice(start, stop - start)
+            part = batch.slice(start, stop - start)
+            yield part.set_column(at, "text", pc.fill_null(part.column(at), ""))
             start = stop
+        # Workers live on between tasks; what one batch needed goes back to the system.
+        pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
