@@ -111,3 +111,23 @@ def test_benchmark_leaks_also_with_other_values(spark, odd_documents, no_documen
     assert find_benchmark_leaks(odd_documents, items).count() == 0
     assert find_benchmark_leaks(no_documents, items).count() == 0
     assert find_benchmark_leaks(docs, items.filter("false")).count() == 0
+
+
+def test_leaks_whose_values_have_other_word_counts(spark):
+    # Questions made up for this test.
+    question = (
+        "on the way to the big school in the town Anna Smith buys some red apples for her class and then gives"
+        " half of them to the first child"
+    )
+    trade = "a farmer called Anna Smith sold 1000 kg of wheat to Bern and then Anna Smith took 1000 more"
+    items = spark.createDataFrame([(1, question), (2, trade)], "item_id long, text string")
+    texts = [
+        question.replace("Anna Smith", "Bob"),
+        question.replace("red apples", "red and green apples"),
+        question.replace("some red", "red"),
+        trade.replace("Anna Smith", "Bob").replace("1000", "2 500").replace("Bern", "New York"),
+        trade.replace("Anna Smith", "Bob", 1).replace("Anna Smith", "Ute").replace("1000", "2 500", 1).replace("1000", "7"),
+    ]
+    docs = spark.createDataFrame([(i, f"so {t} then") for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {(r["doc_id"], r["item_id"], r["exchanged"]) for r in find_benchmark_leaks(docs, items).collect()}
+    assert got == {(0, 1, True), (1, 1, False), (2, 1, False), (3, 2, True)}
