@@ -131,3 +131,13 @@ def test_leaks_whose_values_have_other_word_counts(spark):
     docs = spark.createDataFrame([(i, f"so {t} then") for i, t in enumerate(texts)], "doc_id long, text string")
     got = {(r["doc_id"], r["item_id"], r["exchanged"]) for r in find_benchmark_leaks(docs, items).collect()}
     assert got == {(0, 1, True), (1, 1, False), (2, 1, False), (3, 2, True)}
+
+
+def test_copies_of_items_that_are_mostly_names_or_numbers_leak(spark):
+    # Questions made up for this test.
+    title, numbers = "Who Was The First President Of The French Fifth Republic", "Continue: 2 4 8 16 32 64 128 256 512"
+    items = spark.createDataFrame([(1, title), (2, numbers)], "item_id long, text string")
+    texts = [f"Question: {title} ?", f"so {numbers} 1024", title.lower(), title.replace("French Fifth", "Second Spanish"), "Add: 3 5 7 11 13 17 19 23 29"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in find_benchmark_leaks(docs, items).collect()}
+    assert got == {(0, 1, 1.0, 1.0, False), (1, 2, 1.0, 1.0, False), (2, 1, 1.0, 1.0, False)}

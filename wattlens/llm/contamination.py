@@ -1,7 +1,8 @@
 """Finds benchmark items in documents, also where numbers, names or units were exchanged.
 
 Texts are reduced to templates: each number, name and unit becomes a placeholder of its type. Windows of template words
-are joined by hash with those of the benchmark. For a document and an item that share windows, the exchanged
+are joined by hash with those of the benchmark. Windows of the words themselves are joined too, so that copies of items
+that are mostly names or numbers are found. For a document and an item that share windows, the exchanged
 values must then fit together: one value of the item always stands for the same value of the document.
 """
 
@@ -65,7 +66,8 @@ class Reading:
 
 
 def readings(words: pa.Array, ends: np.ndarray) -> list[Reading]:
-    """The templates of the texts: word by word, and with names of several words and spaced numbers as one place."""
+    """The texts' words in small letters, then their templates: word by word, and with names of several words and
+    spaced numbers as one place."""
     coded = words.dictionary_encode()
     codes = coded.indices.to_numpy()
     pairs = [template_word(w) for w in coded.dictionary.to_pylist()]
@@ -73,6 +75,7 @@ def readings(words: pa.Array, ends: np.ndarray) -> list[Reading]:
     def each(values: list, dtype: type) -> np.ndarray:
         return np.array(values, dtype)[codes] if len(codes) else np.zeros(0, dtype)
 
+    plain = each([xxhash.xxh3_64_intdigest(v.lower()) for _, v in pairs], np.uint64)
     hashes = each([xxhash.xxh3_64_intdigest(p) for p, _ in pairs], np.uint64)
     kinds = each([1 if p == NUMBER else 2 if p == NAME else 3 if p in UNITS else 0 for p, _ in pairs], np.int8)
     unit = (kinds == 3) & (np.concatenate([[0], kinds])[:-1] == 1)
@@ -85,8 +88,10 @@ def readings(words: pa.Array, ends: np.ndarray) -> list[Reading]:
     opens[np.concatenate([[0], ends])] = True
     firsts = np.flatnonzero(opens)
     kept = firsts[:-1]
+    single = np.arange(len(words) + 1)
     return [
-        Reading(hashes, slots, np.arange(len(words) + 1), ends),
+        Reading(plain, np.zeros(len(words), bool), single, ends),
+        Reading(hashes, slots, single, ends),
         Reading(hashes[kept], slots[kept], firsts, np.searchsorted(firsts, ends)),
     ]
 
@@ -112,7 +117,7 @@ class BenchmarkBlock:
     windows: list[Windows]
 
 
-def _windows(reading: Reading, joined: bool) -> Windows:
+def _windows(reading: Reading, joined: bool = False) -> Windows:
     counts = np.diff(reading.ends, prepend=0)
     owner, literal = owners(reading.ends), np.concatenate([[0], np.cumsum(~reading.slots)])
     spans = np.where(counts >= WINDOW // 2, np.minimum(counts, WINDOW), 0)
@@ -139,9 +144,9 @@ def _windows(reading: Reading, joined: bool) -> Windows:
 
 def _block(rows: list) -> BenchmarkBlock:
     words, ends = split_words(pa.array([r["text"] for r in rows], pa.string()))
-    return BenchmarkBlock(
-        [r["item_id"] for r in rows], words, [_windows(r, joined) for joined, r in enumerate(readings(words, ends))]
-    )
+    plain, template, joined = readings(words, ends)
+    windows = [_windows(plain), _windows(template), _windows(joined, joined=True)]
+    return BenchmarkBlock([r["item_id"] for r in rows], words, windows)
 
 
 def _consistent(ours: Reading, our_words: pa.Array, theirs: Reading, words: pa.Array, item: int, pairs: np.ndarray) -> tuple[float, bool]:
