@@ -117,6 +117,14 @@ def test_repeated_passages(odd_documents, odd_rows, no_documents):
     assert remove_repeats(no_documents, window).count() == 0
 
 
+def test_a_repeated_row_keeps_what_stands_nowhere_else(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, f"{text} end")], "doc_id long, text string")
+    for parts in (1, 3):
+        got = sorted((r["doc_id"], r["n_removed"], r["text"]) for r in remove_repeats(rows.repartition(parts), 10).collect())
+        assert got == [(1, 0, text), (1, 0, text), (2, 30, "end")]
+
+
 def shingles(text):
     words = WORD.findall(text or "")
     return {tuple(words[max(0, i - 4) : i + 1]) for i in range(len(words))}

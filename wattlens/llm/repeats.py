@@ -81,10 +81,14 @@ def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
             inside = np.flatnonzero(np.arange(len(hashes)) + window <= ends[owner[: len(hashes)]])
             hashes, owner = hashes[inside], owner[inside]
             docs, starts = batch.column("doc_id").to_numpy()[owner], inside - begins[owner]
-            # Within the slice the first place stands for all; the rest are repeats already.
-            _, first = np.unique(hashes, return_index=True)
-            again = np.ones(len(hashes), bool)
-            again[first] = False
+            if ((docs[1:] == docs[:-1]) & (starts[1:] <= starts[:-1])).any():  # rows that share a doc_id
+                order = np.lexsort((starts, docs))
+                hashes, docs, starts = hashes[order], docs[order], starts[order]
+            # Within the slice the first place stands for all; other places are repeats already. A repeated row has the
+            # same places.
+            _, first, number = np.unique(hashes, return_index=True, return_inverse=True)
+            head = first[number]
+            again = (docs != docs[head]) | (starts != starts[head])
             if again.any():
                 yield pa.RecordBatch.from_pylist(list(_marks(docs[again], starts[again], parts)), _BLOCK)
             first.sort()
