@@ -8,6 +8,7 @@ import pytest
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from wattlens.llm.components import smallest_reachable
 from wattlens.llm.repeats import remove_repeats, window_hashes
@@ -125,6 +126,14 @@ def test_a_repeated_row_keeps_what_stands_nowhere_else(spark):
         assert got == [(1, 0, text), (1, 0, text), (2, 30, "end")]
 
 
+def test_rows_without_id_are_not_gathered_in_one_task(spark):
+    texts = [None, "", " \t", "Ü b\u00a0c\x0bd  e\n", *(f"w{i} x" for i in range(60))]
+    rows = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(8)
+    got = remove_repeats(rows, 10).withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((r["text"], r["n_words"], r["n_removed"]) for r in got) == Counter((t, len(WORD.findall(t or "")), 0) for t in texts)
+    assert len({r["task"] for r in got}) > 1
+
+
 def shingles(text):
     words = WORD.findall(text or "")
     return {tuple(words[max(0, i - 4) : i + 1]) for i in range(len(words))}

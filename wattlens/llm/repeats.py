@@ -151,7 +151,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         F.struct(*carried).alias("row"),
         F.col("doc_id").cast("long").alias("doc_id"),
         "text",
-        (F.crc32(F.coalesce(F.col("doc_id").cast("long").cast("string"), F.lit("")).cast("binary")) % groups).cast("int").alias("part"),
+        (F.crc32(F.col("doc_id").cast("long").cast("string").cast("binary")) % groups).cast("int").alias("part"),
     )
 
     def cut(docs: pa.Table, marks: pa.Table) -> pa.Table:
@@ -164,12 +164,11 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         ids, starts = ids[order], starts[order]
         _, ends = split_words(pc.fill_null(texts, ""))
         n_words = np.diff(ends, prepend=0)
-        own = docs.column("doc_id").to_pylist()
+        own = docs.column("doc_id").to_numpy()
         n_removed, changed = np.zeros(len(own), np.int64), {}
-        known = np.array([i if i is not None else 0 for i in own], np.int64)
-        lows, highs = np.searchsorted(ids, known), np.searchsorted(ids, known, side="right")
+        lows, highs = np.searchsorted(ids, own), np.searchsorted(ids, own, side="right")
         for i in np.flatnonzero(highs > lows).tolist():
-            if own[i] is None or not n_words[i]:
+            if not n_words[i]:
                 continue
             begins = starts[lows[i] : highs[i]]
             begins = begins[begins < n_words[i]]
@@ -188,6 +187,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     schema = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
     marks = repeated_windows(documents, window)
-    done = rows.groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(cut, schema)
+    done = rows.filter("doc_id IS NOT NULL").groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(cut, schema)
+    # Nothing is cut from rows without doc_id, so they stay where they are and only their words are counted.
+    n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+    whole = rows.filter("doc_id IS NULL").select("row", "text", n_words.alias("n_words"), F.lit(0).cast("long").alias("n_removed"))
+    done = done.unionByName(whole)
     kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in documents.columns if c not in ("n_words", "n_removed")]
     return done.select(*kept, "n_words", "n_removed")
