@@ -23,13 +23,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return keep_identified(docs, learn_languages(docs), min_margin=0.001)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``row`` with all columns, ``text``, and as ``doc_id`` a key that is never null and that only rows with the same
+    id and text share. Keys are hashes of 64 bits."""
+    return docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest ``doc_id`` of each near-duplicate group, and one row of each ``doc_id``."""
-    copies = near_duplicates(docs, shingle=4, distance=4).filter("doc_id != component_id").select("doc_id")
-    rest = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = rest.select(F.struct("*").alias("row"), place.alias("place"))
-    return numbered.filter("place = 1 OR row.doc_id IS NULL").select("row.*")
+    """Keeps one row of each near-duplicate group: that with the smallest ``doc_id``, one without only if none has any."""
+    keyed = _keyed(docs)
+    groups = near_duplicates(keyed, shingle=4, distance=4).select("doc_id", "component_id")
+    ranked = groups.join(keyed.select("doc_id", F.col("row.doc_id").alias("id")), "doc_id")
+    first = ranked.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first"))
+    rest = keyed.join(first.select("first.doc_id"), "doc_id", "left_semi")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return rest.select("row", place.alias("place")).filter("place = 1").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
