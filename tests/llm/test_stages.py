@@ -1,6 +1,6 @@
 """Steps of the corpus pipeline on rows whose ids are shared or missing, made up for these tests."""
 
-from wattlens.llm.stages import drop_near_duplicates
+from wattlens.llm.stages import drop_benchmark_leaks, drop_near_duplicates
 
 
 def text(name):
@@ -13,3 +13,10 @@ def test_different_texts_under_one_id_stay(spark):
     kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     want = [(1, text("a")), (2, text("b")), (3, text("c")), (3, text("d")), (None, text("e"))]
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_leaks_without_id_are_dropped(spark, scratch):
+    spark.createDataFrame([(1, text("a"))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, text("a")), (None, text("b")), (1, text("a")), (1, text("c")), (None, None)]
+    kept = drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), scratch)
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([(None, text("b")), (1, text("c")), (None, None)], key=repr)

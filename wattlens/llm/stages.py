@@ -48,8 +48,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item, also in other numbers, names or units."""
-    leaks = find_benchmark_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = find_benchmark_leaks(keyed, read_table(spark, data_dir, "benchmark")).select("doc_id")
+    return keyed.join(leaks, "doc_id", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
