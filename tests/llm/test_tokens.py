@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -23,9 +23,15 @@ def crc(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+# Pieces that meet in surprising ways: special strings, white space of web pages, letters whose small form has two characters.
+PIECES = [*" \n\t\x02'a.Éß<|>1İ\u00a0\u0307\u2028", "\n\u00a0", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "'S", "Ab"]
+TEXTS = st.lists(st.one_of(st.characters(codec="utf-8"), st.sampled_from(PIECES)), max_size=40).map("".join)
+
+
 @pytest.mark.parametrize("name", FILES)
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.one_of(st.characters(codec="utf-8"), st.sampled_from(" \n\t\x02'a.Éß<|>1")), max_size=40), max_size=4))
+@settings(max_examples=300, deadline=None)
+@example(["a\n\u00a0\u00a0b", "\x02", "GAZİ.", "<|ENDOFTEXT|>x", "a\u00a0 b", "\x02\n\x02"])
+@given(st.lists(TEXTS, max_size=4))
 def test_words_encode_like_whole_texts(tokenizer_dir, name, texts):
     encoder = _ENCODERS.setdefault(name, WordEncoder(read_tokenizer(f"{tokenizer_dir}/{name}"), capacity=50))
     assert encoder.by_word

@@ -71,7 +71,7 @@ class WordEncoder:
     def _unit(self, unit: str) -> list[int]:
         """Ids of a word or a run of signs; words of letters go straight to the merge rules."""
         space = " " if self.spaced and unit[:1] != _BARE else ""
-        word = unit.lstrip(_BARE)
+        word = unit.removeprefix(_BARE)
         if not word.isalpha():
             return self._plain(space + word)
         if word.isascii():
@@ -103,9 +103,10 @@ class WordEncoder:
 
     def _units(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each word of the texts the places of its letters and of the signs after them; where each text's
-        words end; and the texts whose white space may not stand between two pieces, which need encoding whole."""
+        words end; and the texts that need encoding whole: their white space may not stand between two pieces, or
+        they hold the character that marks words here."""
+        unclear = pc.match_substring(texts, _BARE).to_numpy(zero_copy_only=False)
         if self.spaced:
-            unclear = pc.match_substring(texts, _BARE).to_numpy(zero_copy_only=False)
             texts = pc.binary_join_element_wise(pa.scalar(_BARE), pc.replace_substring(texts, "\n", f" {_BREAK} {_BARE}"), pa.scalar(""))
         lists = pc.split_pattern(texts, " ")
         ends = lists.offsets.to_numpy()[1:].astype(np.int64)
@@ -114,18 +115,21 @@ class WordEncoder:
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         cores = [w.rstrip(_SIGNS) for w in words]
         signs = [_BARE + w[len(c) :] if len(c) < len(w) else _BARE for w, c in zip(words, cores, strict=True)]
-        if not self.spaced:
-            cores = [c.lower() if c.isascii() else c for c in cores]
-        # Letters are apart from the signs after them; what else stands before signs is one unit with them.
-        for i in [i for i, (c, s) in enumerate(zip(cores, signs, strict=True)) if len(s) > 1 and not c.lstrip(_BARE).isalpha()]:
+        # Letters are apart from the signs after them; what else stands before signs is one unit with them. Some
+        # letters have small forms that end in another kind of character, which joins the signs.
+        letters = [c.removeprefix(_BARE).lower().isalpha() for c in cores]
+        for i in [i for i, s in enumerate(signs) if len(s) > 1 and not letters[i]]:
             cores[i], signs[i] = words[i], _BARE
+        if not self.spaced:
+            cores = [c.lower() if own and c.isascii() else c for c, own in zip(cores, letters, strict=True)]
         kinds: dict[str, int] = {}
         kind = np.array([kinds.setdefault(s, len(kinds)) for s in signs], np.int64)
         found = self._look_up(cores + list(kinds))
         places = np.stack([found[: len(cores)], found[len(cores) :][kind]], axis=1)[codes] if words else np.zeros((0, 2), np.int64)
         if not self.spaced:
-            return places, ends, np.zeros(0, np.int64)
-        doubtful = np.fromiter((w != _BREAK and (w.strip() != w or w in ("", _BARE)) for w in words), bool, len(words))
+            return places, ends, np.flatnonzero(unclear)
+        bare = [w.removeprefix(_BARE) for w in words]
+        doubtful = np.fromiter((w != _BREAK and (b.strip() != b or not b) for w, b in zip(words, bare, strict=True)), bool, len(words))
         if doubtful.any():
             unclear = unclear | (np.diff(np.concatenate([[0], np.cumsum(doubtful[codes])])[ends], prepend=0) > 0)
         return places, ends, np.flatnonzero(unclear)
