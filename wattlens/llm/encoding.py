@@ -19,11 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-_BARE = "\x02"  # stands before a word that no space precedes
-_BREAK = _BARE + "\n"
+BARE = "\x02"  # stands before a word that no space precedes
+BREAK = BARE + "\n"
 # Signs that a split pattern keeps apart from letters before them; the apostrophe isn't one.
 _SIGNS = string.punctuation.replace("'", "")
-_BORDER = re.compile(r"(?<=\S)(?= \S)")
+BORDER = re.compile(r"(?<=\S)(?= \S)")
 LONG_TEXT = 1 << 16
 
 
@@ -68,10 +68,10 @@ class WordEncoder:
     def _plain(self, text: str) -> list[int]:
         return self.library.encode(text, add_special_tokens=False).ids
 
-    def _unit(self, unit: str) -> list[int]:
+    def unit(self, unit: str) -> list[int]:
         """Ids of a word or a run of signs; words of letters go straight to the merge rules."""
-        space = " " if self.spaced and unit[:1] != _BARE else ""
-        word = unit.removeprefix(_BARE)
+        space = " " if self.spaced and unit[:1] != BARE else ""
+        word = unit.removeprefix(BARE)
         if not word.isalpha():
             return self._plain(space + word)
         if word.isascii():
@@ -90,7 +90,7 @@ class WordEncoder:
             self._forget()
             places, fresh = self.places, list(set(units))
         if fresh:
-            ids = [self._unit(u) for u in fresh]
+            ids = [self.unit(u) for u in fresh]
             sizes = np.fromiter(map(len, ids), np.int64, len(ids))
             ends = self.ends[-1] + np.cumsum(sizes)
             if ends[-1] > len(self.ids):
@@ -105,21 +105,21 @@ class WordEncoder:
         """For each word of the texts the places of its letters and of the signs after them; where each text's
         words end; and the texts that need encoding whole: their white space may not stand between two pieces, or
         they hold the character that marks words here."""
-        unclear = pc.match_substring(texts, _BARE).to_numpy(zero_copy_only=False)
+        unclear = pc.match_substring(texts, BARE).to_numpy(zero_copy_only=False)
         if self.spaced:
-            texts = pc.binary_join_element_wise(pa.scalar(_BARE), pc.replace_substring(texts, "\n", f" {_BREAK} {_BARE}"), pa.scalar(""))
+            texts = pc.binary_join_element_wise(pa.scalar(BARE), pc.replace_substring(texts, "\n", f" {BREAK} {BARE}"), pa.scalar(""))
         lists = pc.split_pattern(texts, " ")
         ends = lists.offsets.to_numpy()[1:].astype(np.int64)
         coded = lists.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         cores = [w.rstrip(_SIGNS) for w in words]
-        signs = [_BARE + w[len(c) :] if len(c) < len(w) else _BARE for w, c in zip(words, cores, strict=True)]
+        signs = [BARE + w[len(c) :] if len(c) < len(w) else BARE for w, c in zip(words, cores, strict=True)]
         # Letters are apart from the signs after them; what else stands before signs is one unit with them. Some
         # letters have small forms that end in another kind of character, which joins the signs.
-        letters = [c.removeprefix(_BARE).lower().isalpha() for c in cores]
+        letters = [c.removeprefix(BARE).lower().isalpha() for c in cores]
         for i in [i for i, s in enumerate(signs) if len(s) > 1 and not letters[i]]:
-            cores[i], signs[i] = words[i], _BARE
+            cores[i], signs[i] = words[i], BARE
         if not self.spaced:
             cores = [c.lower() if own and c.isascii() else c for c, own in zip(cores, letters, strict=True)]
         kinds: dict[str, int] = {}
@@ -128,8 +128,8 @@ class WordEncoder:
         places = np.stack([found[: len(cores)], found[len(cores) :][kind]], axis=1)[codes] if words else np.zeros((0, 2), np.int64)
         if not self.spaced:
             return places, ends, np.flatnonzero(unclear)
-        bare = [w.removeprefix(_BARE) for w in words]
-        doubtful = np.fromiter((w != _BREAK and (b.strip() != b or not b) for w, b in zip(words, bare, strict=True)), bool, len(words))
+        bare = [w.removeprefix(BARE) for w in words]
+        doubtful = np.fromiter((w != BREAK and (b.strip() != b or not b) for w, b in zip(words, bare, strict=True)), bool, len(words))
         if doubtful.any():
             unclear = unclear | (np.diff(np.concatenate([[0], np.cumsum(doubtful[codes])])[ends], prepend=0) > 0)
         return places, ends, np.flatnonzero(unclear)
@@ -140,7 +140,7 @@ class WordEncoder:
             return np.array(self._plain(text), np.uint32)
         parts, start = [], 0
         while start < len(text):
-            border = _BORDER.search(text, start + LONG_TEXT) if start + LONG_TEXT < len(text) else None
+            border = BORDER.search(text, start + LONG_TEXT) if start + LONG_TEXT < len(text) else None
             stop = border.start() if border else len(text)
             parts.append(np.array(self._plain(text[start:stop]), np.uint32))
             start = stop

@@ -11,11 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlens.llm.alignment import align_tokens
 from wattlens.llm.contamination import find_benchmark_leaks
 from wattlens.llm.language import identify_languages, learn_languages
 from wattlens.llm.packing import pack_documents
 from wattlens.llm.quality import learn_quality, score_quality
 from wattlens.llm.repeats import remove_repeats
+from wattlens.llm.rules import BASE, STANDARD, fails, rule_ledger
 from wattlens.llm.simhash import near_duplicates
 from wattlens.llm.token_counts import count_tokens
 from wattlens.llm.token_files import read_token_files, write_token_files
@@ -90,3 +92,16 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_toxicity(documents, chain)
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "categories")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer overlap in every document."""
+    files = tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")
+    return align_tokens(read_table(spark, data_dir, "documents"), *files, digest=True).withColumnRenamed("groups", "groups_sha256")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and failure bits of every document, and whether the standard policy keeps it."""
+    ledger = rule_ledger(read_table(spark, data_dir, "documents"))
+    measured = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return ledger.select("doc_id", *measured, fails("failed", BASE).alias("base_failed"), (~fails("failed", STANDARD)).alias("kept"), "failed")

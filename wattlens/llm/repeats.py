@@ -9,10 +9,8 @@ once, with its first place, so a passage that fills a third of the corpus costs
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.llm.texts import owners, partitions, slices, split_words, squeeze, unsqueeze, word_values
+from wattlens.llm.texts import keep_words, owners, partitions, slices, split_words, squeeze, unsqueeze, word_values
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+")
 _BLOCK = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary())])
 
 
@@ -178,7 +175,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
             keep = np.cumsum(cover[:-1]) == 0
             n_removed[i] = len(keep) - keep.sum()
             if n_removed[i]:
-                changed[i] = "".join(compress(_WORD.findall(texts[i].as_py()), keep.tolist())).lstrip(" \t\n\v\f\r")
+                changed[i] = keep_words(texts[i].as_py(), keep)
         if changed:
             mask = np.zeros(len(own), bool)
             mask[list(changed)] = True

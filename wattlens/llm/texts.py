@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from wattlens.session import job_folder
 
+_WORD = re.compile(r"[ \t-\r]*[^ \t-\r]+")
 SLICE_BYTES = 4 << 20
 
 
@@ -62,6 +65,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, ends
 
 
+def keep_words(text: str, keep: np.ndarray) -> str:
+    """A text without some of its words, and without the white space before those."""
+    return "".join(compress(_WORD.findall(text), keep.tolist())).lstrip(" \t\n\v\f\r")
+
+
 def word_values(words: pa.Array, value=xxhash.xxh3_64_intdigest, dtype=np.uint64) -> np.ndarray:
     """``value`` of every word, computed once for each distinct word. The default is a 64-bit hash."""
     coded = words.dictionary_encode()
