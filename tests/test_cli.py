@@ -2,10 +2,13 @@
 
 from pathlib import Path
 
+import pytest
+
 from wattlens.__main__ import main
 from wattlens.operators import profiles, sectors
 from wattlens.operators.prepare import served_rows
 from wattlens.plans import inputs
+from wattlens.session import current_run, output_run
 from wattlens.sources.sinks import write_prepared_csv
 
 
@@ -33,9 +36,29 @@ def test_from_delivered_files_to_both_reports(spark, data_root, scratch, capsys)
     for row in spark.read.parquet(f"{data_root}/sf0.001/export_files.parquet").collect():
         Path(delivered, row["file_name"]).write_text(row["content"], encoding="utf-8", newline="")
     main(["prepare", str(delivered), f"{scratch}/prepared"])
-    (prepared,) = Path(scratch, "prepared").glob("run-*")
-    main(["all", str(prepared), f"{scratch}/reports"])
+    main(["all", f"{scratch}/prepared", f"{scratch}/reports"])
     first = capsys.readouterr().out
     main(["reports", str(delivered), f"{scratch}/reports"])
     assert capsys.readouterr().out == first != ""
     assert len(list(Path(scratch, "reports").glob("run-*"))) == 2
+
+
+def test_a_rerun_takes_the_place_of_the_run_before(spark, scratch):
+    base = f"{scratch}/out"
+    assert current_run(spark, base) is None
+    for number in range(2):
+        with output_run(spark, base) as folder:
+            spark.range(number, number + 1).write.parquet(folder)
+        assert current_run(spark, base) == folder
+        assert [r["id"] for r in spark.read.parquet(current_run(spark, base)).collect()] == [number]
+    with pytest.raises(RuntimeError), output_run(spark, base) as failed:
+        spark.range(5).write.parquet(failed)
+        raise RuntimeError("made up for this test")
+    assert current_run(spark, base) == folder
+
+
+def test_an_output_folder_with_other_files_is_refused(spark, scratch):
+    Path(scratch, "notes.txt").write_text("mine")
+    with pytest.raises(ValueError, match="notes.txt"), output_run(spark, scratch):
+        pass
+    assert [p.name for p in Path(scratch).iterdir()] == ["notes.txt"]

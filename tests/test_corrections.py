@@ -77,6 +77,32 @@ def test_records_are_whole_however_files_are_split(spark, scratch):
     assert got == [(i, r, False) for i, r in enumerate(records, start=1)] + [(401, '9;"cut\nshort"', True)]
 
 
+@pytest.mark.parametrize("part_bytes", ["128m", "7b"])
+def test_every_file_counts_and_keeps_its_last_line_feed(spark, scratch, part_bytes):
+    texts = {"_a.csv": 'h\n1;"x\n', ".b.csv": "\ufeffh\n2", "_c=1.csv": "h\n3\n", "d e.csv": '"h\nh"\n\n4;"', "_SUCCESS": "", "f.csv": '\ufeff"h\n\n'}
+    for name, text in texts.items():
+        with open(f"{scratch}/{name}", "w", newline="", encoding="utf-8") as out:
+            out.write(text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", part_bytes)
+    try:
+        got = {(r["file_name"], r["number"]): (r["record"].removeprefix("\ufeff"), r["open"]) for r in read_records(spark, scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {
+        ("_a.csv", 1): ("h", False),
+        ("_a.csv", 2): ('1;"x\n"', True),
+        (".b.csv", 1): ("h", False),
+        (".b.csv", 2): ("2", False),
+        ("_c=1.csv", 1): ("h", False),
+        ("_c=1.csv", 2): ("3", False),
+        ("d e.csv", 1): ('"h\nh"', False),
+        ("d e.csv", 2): ("", False),
+        ("d e.csv", 3): ('4;""', True),
+        ("f.csv", 1): ('"h\n\n"', True),
+    }
+
+
 def test_an_outline_cut_short_keeps_its_text(spark, scratch):
     header = ";".join(PUBLISHED_COLUMNS)
     with open(f"{scratch}/a.csv", "w", newline="") as out:

@@ -3,7 +3,9 @@
 import pytest
 
 from wattlens.operators import prepare, profiles, sectors, summary
-from wattlens.plans import inputs
+from wattlens.plans import inputs, preparation, profile_analysis
+from wattlens.schema import PUBLISHED_COLUMNS
+from wattlens.sources.sinks import write_prepared_csv
 
 
 def plan_of(df) -> str:
@@ -100,3 +102,24 @@ def test_skewed_department_costs_one_partial_row_per_task(spark, folder):
     plan = plan_of(sectors.sector_leaders(inputs.prepared(spark, folder)))
     first_exchange = plan.index("Exchange hashpartitioning(department_code")
     assert "partial_count" in plan[first_exchange:]
+
+
+def test_own_files_are_read_back_in_one_scan(spark, folder):
+    plan = plan_of(preparation.prepare_dataset(spark, folder))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Python" not in plan
+
+
+def test_text_folders_are_read_without_a_shuffle(spark, folder, scratch):
+    write_prepared_csv(inputs.prepared(spark, folder), f"{scratch}/in")
+    plan = plan_of(preparation.read_prepared_text(spark, f"{scratch}/in"))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("query", [profile_analysis.profile_cuts, profile_analysis.bin_range_labels])
+def test_cuts_scan_the_published_table_once(spark, data_root, scratch, query, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    rows = spark.read.parquet(f"{data_root}/sf0.001/commune_energy.parquet")
+    counted = spark.createDataFrame(rows.rdd.map(lambda r: (read.add(1), tuple(r))[1]), rows.schema)
+    monkeypatch.setattr(inputs, "read_published", lambda *_: counted.select(*PUBLISHED_COLUMNS))
+    query(spark, "").collect()
+    assert read.value == rows.count()

@@ -17,6 +17,9 @@ from wattlens.functions.expressions import col_of
 # An unquoted empty field is read as null, a quoted one ("") as the empty string.
 NEVER_PRESENT = "\u0000"
 
+# Plain or exponent notation; a cast alone would also take '1.5f', 'NaN' or ' 1.5 '.
+NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
 CSV_OPTIONS = {
     "sep": ";",
     "quote": '"',
@@ -57,7 +60,8 @@ def split_fields(line, names: Sequence[str]) -> Column:
     Missing trailing fields are null; fields beyond the names are ignored.
     """
     schema = ", ".join(f"`{n}` string" for n in names)
-    return F.from_csv(col_of(line), schema, CSV_OPTIONS)
+    # The parser takes a buffer for each line; its usual size is for whole files.
+    return F.from_csv(col_of(line), schema, CSV_OPTIONS | {"inputBufferSize": "4096"})
 
 
 def missing_token(field, tokens: Sequence[str]) -> Column:

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlens.operators import deliveries, prepare, summary
 from wattlens.plans import inputs
-from wattlens.session import job_folder
+from wattlens.session import job_folder, job_run
 from wattlens.sources.prepared_files import read_prepared_folder
-from wattlens.sources.sinks import write_prepared_csv
+from wattlens.sources.sinks import read_prepared_csv, write_prepared_csv
 
 
 def run_prepare(published: DataFrame, output_dir: str) -> DataFrame:
     """Writes the prepared rows of a published table as ';' text to ``output_dir``, a new folder, and returns
     them read back."""
     write_prepared_csv(prepare.prepared_rows(published), output_dir)
-    return read_prepared_text(published.sparkSession, output_dir)
+    return read_prepared_csv(published.sparkSession, output_dir)
 
 
 def read_prepared_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,17 +28,20 @@ def read_prepared_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the published table and exports the prepared rows as headerless ';' files."""
-    return run_prepare(inputs.published(spark, data_dir), job_folder(spark, "prepare_dataset"))
+    with job_run(spark, "prepare_dataset") as output:
+        return run_prepare(inputs.published(spark, data_dir), output)
 
 
 def export_prepared_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the prepared rows and returns what the written files read back to."""
-    return run_prepare(inputs.published(spark, data_dir), job_folder(spark, "export_prepared_csv"))
+    with job_run(spark, "export_prepared_csv") as output:
+        return run_prepare(inputs.published(spark, data_dir), output)
 
 
 def prepare_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads the delivered files with their headers and exports their prepared rows."""
-    return run_prepare(inputs.parsed_exports(spark, data_dir), job_folder(spark, "prepare_export_files"))
+    with job_run(spark, "prepare_export_files") as output:
+        return run_prepare(inputs.parsed_exports(spark, data_dir), output)
 
 
 def scan_export_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from wattlens.operators import profiles, regression, summary
 from wattlens.operators.prepare import served_rows
 from wattlens.plans import inputs
 from wattlens.schema import AGE_BAND_LABELS, SURFACE_BAND_LABELS
-from wattlens.session import job_folder, materialize
+from wattlens.session import job_folder, job_run, materialize
 from wattlens.sources.sinks import read_tab_stage, write_report_lines, write_tab_stage
 
 COMMUNE_STAGE_SCHEMA = T.StructType(
@@ -89,7 +89,7 @@ def commune_metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Computes the cuts, writes them as a tab-separated stage and returns the stage read back."""
-    communes = profiles.commune_table(served_rows(inputs.prepared(spark, data_dir)))
+    communes = _communes(spark, data_dir)
     folder = f"{job_folder(spark, 'profile_cuts')}/cuts"
     write_tab_stage(profiles.profile_cuts(profiles.commune_metrics_long(communes)), folder)
     return read_tab_stage(spark, folder, CUTS_STAGE_SCHEMA)
@@ -135,19 +135,21 @@ def class_factor_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bin_range_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    communes = profiles.commune_table(served_rows(inputs.prepared(spark, data_dir)))
+    communes = _communes(spark, data_dir)
     return profiles.bin_range_labels(profiles.profile_cuts(profiles.commune_metrics_long(communes)))
 
 
 def consumption_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile job on the prepared rows, writing its stages below the job folder."""
-    return run_profile_analysis(spark, inputs.prepared(spark, data_dir), job_folder(spark, "consumption_profiles"))
+    with job_run(spark, "consumption_profiles") as output:
+        return run_profile_analysis(spark, inputs.prepared(spark, data_dir), output)
 
 
 def consumption_profiles_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile job on prepared text lines parsed by position; a malformed line fails it."""
     rows = inputs.prepared_line_rows(spark, data_dir)
-    return run_profile_analysis(spark, rows, job_folder(spark, "consumption_profiles_from_files"))
+    with job_run(spark, "consumption_profiles_from_files") as output:
+        return run_profile_analysis(spark, rows, output)
 
 
 def profile_report_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from wattlens.plans import inputs
 from wattlens.plans.preparation import run_prepare
 from wattlens.plans.profile_analysis import run_profile_analysis
 from wattlens.plans.sector_analysis import run_sector_analysis
-from wattlens.session import job_folder
+from wattlens.session import job_run
 from wattlens.sources.export_files import read_export_folder
 
 
@@ -42,4 +42,5 @@ def reports_from_exports(spark: SparkSession, export_dir: str, output_dir: str,
 
 
 def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_reports(spark, inputs.prepared(spark, data_dir), job_folder(spark, "run_all_reports"))
+    with job_run(spark, "run_all_reports") as output:
+        return run_reports(spark, inputs.prepared(spark, data_dir), output)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from wattlens.operators import sectors
 from wattlens.plans import inputs
 from wattlens.schema import SECTOR_LABELS
-from wattlens.session import job_folder
+from wattlens.session import job_folder, job_run
 from wattlens.sources.sinks import read_report_lines, read_tab_stage, write_report_lines, write_tab_stage
 
 COUNTS_STAGE_SCHEMA = T.StructType(
@@ -79,13 +79,15 @@ def dominant_sector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sector_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector job on the prepared rows, writing its stages below the job folder."""
-    return run_sector_analysis(spark, inputs.prepared(spark, data_dir), job_folder(spark, "sector_leaders"))
+    with job_run(spark, "sector_leaders") as output:
+        return run_sector_analysis(spark, inputs.prepared(spark, data_dir), output)
 
 
 def sector_leaders_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sector job on prepared text lines parsed by position; a malformed line fails it."""
     rows = inputs.prepared_line_rows(spark, data_dir)
-    return run_sector_analysis(spark, rows, job_folder(spark, "sector_leaders_from_files"))
+    with job_run(spark, "sector_leaders_from_files") as output:
+        return run_sector_analysis(spark, rows, output)
 
 
 def sector_leaders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.wattlens.output.dir"
+FINISHED = "_FINISHED"
 
 
 def _context(spark: SparkSession):
@@ -41,19 +42,60 @@ def output_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/wattlens-output"
 
 
-def run_folder(base: str) -> str:
-    """A fresh folder below ``base`` for one run.
+def _fresh_folder(base: str) -> str:
+    """The name of a new folder below ``base``; names sort by time."""
+    now = time.time_ns() // 1000
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000))
+    return f"{base.rstrip('/')}/run-{stamp}.{now % 1_000_000:06d}-{uuid.uuid4().hex[:8]}"
 
-    Runs never delete earlier outputs: each writes to its own folder, named so that folders
-    sort by start time, and the newest run is the current output.
+
+def job_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the intermediate tables of a named job under :func:`output_root`."""
+    return _fresh_folder(f"{output_root(spark)}/{name}")
+
+
+def _path(spark: SparkSession, folder: str):
+    """A folder for Hadoop's file system API, and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _runs(spark: SparkSession, base: str) -> tuple[list[str], list[str]]:
+    """Runs below an output folder, oldest first, and what else lies there."""
+    path, files = _path(spark, base)
+    names = sorted(s.getPath().getName() for s in files.listStatus(path)) if files.exists(path) else []
+    return [f"{base.rstrip('/')}/{n}" for n in names if n.startswith("run-")], [n for n in names if not n.startswith("run-")]
+
+
+def current_run(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest finished run below an output folder; None if there is none."""
+    for run in reversed(_runs(spark, base)[0]):
+        path, files = _path(spark, f"{run}/{FINISHED}")
+        if files.exists(path):
+            return run
+    return None
+
+
+@contextmanager
+def output_run(spark: SparkSession, base: str) -> Iterator[str]:
+    """Gives a new folder below an output folder for one run.
+
+    When the block ends without an error, a marker in the new folder makes it the current output in one step, in place of the
+    run before. Readers that ask :func:`current_run` never see a half-written or failed run. Earlier runs stay on disk until their
+    owner removes them. An output folder that holds anything but runs is refused.
     """
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{base.rstrip('/')}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    others = _runs(spark, base)[1]
+    if others:
+        raise ValueError(f"{base} holds {others[0]}, which no run wrote; choose a folder of its own for the output")
+    folder = _fresh_folder(base)
+    yield folder
+    path, files = _path(spark, f"{folder}/{FINISHED}")
+    files.create(path, False).close()
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a named job under :func:`output_root`."""
-    return run_folder(f"{output_root(spark)}/{name}")
+def job_run(spark: SparkSession, name: str) -> AbstractContextManager[str]:
+    """:func:`output_run` for a named job under :func:`output_root`."""
+    return output_run(spark, f"{output_root(spark)}/{name}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -85,5 +127,5 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         yield hold
     finally:
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            path, files = _path(spark, folder)
+            files.delete(path, True)

@@ -13,13 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlens.functions.delimited import field_count, split_fields, strip_line_end
+from wattlens.functions.delimited import NUMBER, field_count, split_fields, strip_line_end
 from wattlens.schema import MEASURE_COLUMNS, PREPARED_COLUMNS, TEXT_COLUMNS
 from wattlens.sources.records import read_records
 
 WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-# Plain or exponent notation; a cast alone would also take '1.5f', 'NaN' or ' 1.5 '.
-NUMBER = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _typed_checked(df: DataFrame, field, malformed: Column, record: Column, keep) -> DataFrame:

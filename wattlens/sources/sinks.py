@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattlens.functions.delimited import NEVER_PRESENT
-from wattlens.schema import PREPARED_COLUMNS
+from wattlens.functions.delimited import CSV_OPTIONS, NEVER_PRESENT
+from wattlens.schema import PREPARED_COLUMNS, PREPARED_SCHEMA
 
-# Text is read back by one task for each file; files of this many rows keep tasks small.
-ROWS_PER_FILE = 1_000_000
+# One task reads a whole file back; files of this many rows, about 100 MB, keep tasks small.
+ROWS_PER_FILE = 250_000
 
 
 def write_prepared_csv(df: DataFrame, path: str) -> None:
@@ -42,6 +42,14 @@ def write_prepared_csv(df: DataFrame, path: str) -> None:
     )
 
 
+def read_prepared_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that :func:`write_prepared_csv` wrote, read by position. Anything else there fails the job.
+
+    Files of other origin need :func:`wattlens.sources.prepared_files.read_prepared_folder`, which divides large ones.
+    """
+    return spark.read.options(**CSV_OPTIONS | {"mode": "FAILFAST"}).schema(PREPARED_SCHEMA).csv(path)
+
+
 def write_tab_stage(df: DataFrame, path: str) -> None:
     """A stage result as tab-separated text without header, columns in order.
 
