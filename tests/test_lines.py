@@ -131,7 +131,7 @@ def test_export_folder_reader_skips_headers(spark, data_root, scratch):
         with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as fh:
             for line in part.sort_values("line_number").line:
                 fh.write(line + "\n")
-    from_files = read_export_folder(spark, scratch).drop("file_name", "delivered_at")
+    from_files = read_export_folder(spark, scratch).drop("file_name", "delivered_at", "number")
     from_lines = parse_export_lines(inputs.export_lines(spark, f"{data_root}/sf0.001")).select(*PUBLISHED_COLUMNS)
     assert from_files.exceptAll(from_lines).count() == 0 and from_lines.exceptAll(from_files).count() == 0
 

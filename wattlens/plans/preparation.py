@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlens.operators import deliveries, prepare, summary
+from wattlens.operators import changes, communes, deliveries, prepare, summary
 from wattlens.plans import inputs
-from wattlens.session import job_folder, job_run
+from wattlens.session import job_folder, job_run, materialize
 from wattlens.sources.prepared_files import read_prepared_folder
 from wattlens.sources.sinks import read_prepared_csv, write_prepared_csv
 
@@ -64,6 +64,21 @@ def territory_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.territory_consumption(deliveries.merge_corrections(inputs.parsed_exports(spark, data_dir)))
 
 
+def territory_consumption_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes from year to year by territory, from the delivered files with later corrections applied."""
+    return changes.territory_consumption_changes(deliveries.merge_corrections(inputs.parsed_exports(spark, data_dir)))
+
+
+def largest_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipalities that use half of the electricity, from the delivered files with later corrections applied."""
+    merged = deliveries.merge_corrections(inputs.parsed_exports(spark, data_dir))
+    return changes.largest_consumers(materialize(merged.select("year", "commune_code", *changes.TOTALS.values())))
+
+
+def commune_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return communes.commune_register(inputs.published(spark, data_dir))
+
+
 def export_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.export_file_checks(inputs.export_lines(spark, data_dir))
 
