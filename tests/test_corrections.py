@@ -68,10 +68,13 @@ def test_records_are_whole_however_files_are_split(spark, scratch):
     records = [f'{i};"{"x" * (i % 7)}\n\n"";{i}\n";z' if i % 3 else f"{i};plain" for i in range(400)]
     with open(f"{scratch}/a.csv", "w", newline="") as out:
         out.write("\n".join(records) + '\n9;"cut\nshort')
+    for name in "bcd":  # other files must not move the parts of the first
+        with open(f"{scratch}/{name}.csv", "w") as out:
+            out.write("x" * 400)
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
     try:
-        got = sorted((r["number"], r["record"], r["open"]) for r in read_records(spark, scratch).collect())
+        got = sorted((r["number"], r["record"], r["open"]) for r in read_records(spark, scratch).filter("file_name = 'a.csv'").collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert got == [(i, r, False) for i, r in enumerate(records, start=1)] + [(401, '9;"cut\nshort"', True)]

@@ -28,9 +28,16 @@ _RECORD = pa.schema([*_FILE, ("at", pa.int64()), ("number", pa.int64()), ("recor
 _LINE_FEED_LEFT = (0, 3)
 
 
+PART_BYTES = "spark.sql.files.maxPartitionBytes"
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file of a folder, those of one part of a file in order.
 
+    Files are always divided at multiples of :data:`PART_BYTES`. Left alone, Spark also goes by the cores and files at hand,
+    and what is known about a part would no longer fit when the lines are read again. A session of its own holds the settings
+    for that.
+
     Spark leaves out files whose names start with a dot or an underscore. They are read under other names, which a mount
     table made for this one read gives them.
     """
@@ -41,8 +48,12 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     # Spark takes these for partitions and summaries and reads them.
     hidden = [p for p, n in names.items() if n[0] == "." or "=" not in n and not n.startswith(("_metadata", "_common_metadata"))]
 
+    reader, view = spark.newSession(), f"lines_{uuid.uuid4().hex}"
+    for setting in (PART_BYTES, "spark.sql.files.openCostInBytes"):
+        reader.conf.set(setting, spark.conf.get(PART_BYTES))
+
     def read(paths: str | list[str], **options: str) -> DataFrame:
-        return spark.read.options(lineSep="\n", **options).text(paths).select(
+        return reader.read.options(lineSep="\n", **options).text(paths).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("part"),
             F.unix_seconds("_metadata.file_modification_time").alias("at"),
@@ -57,6 +68,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
         more = read([f"viewfs://{mount}/{i}" for i in range(len(hidden))], **links)
         number = F.substring_index("file", "/", -1).cast("int")
         lines = lines.unionByName(more.withColumn("file", F.get(F.array(*map(F.lit, hidden)), number)))
+    # Through a view the lines belong to the caller's session.
+    lines.createGlobalTempView(view)
+    lines = spark.table(f"global_temp.{view}")
+    spark.catalog.dropGlobalTempView(view)
     return lines
 
 
@@ -121,7 +136,9 @@ def _describe_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records that lie in one part; of files with one part also the last if it stays open."""
-    for (file, _, at, size, inside, base), group in groupby(_stretches(batches), itemgetter(0)):
+    for (file, part, at, size, inside, base), group in groupby(_stretches(batches), itemgetter(0)):
+        if part and base is None:
+            raise RuntimeError(f"{file} changed while it was read")
         cutter, n_bytes, number = RecordCutter(bool(inside)), 0, base or 0
         for _, lines in group:
             n_bytes += _n_bytes(lines)
@@ -181,9 +198,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     a quoted field. That field then holds all text up to there, and a closing quote is added.
     """
     lines = _lines(spark, folder)
-    # Spark doesn't divide smaller files; larger ones are looked up by their size, without reading others.
-    sizes = [spark.conf.get(f"spark.sql.files.{c}") for c in ("openCostInBytes", "maxPartitionBytes")]
-    undivided = min(map(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes, sizes))
+    # Divided files are looked up by their size, without reading others.
+    undivided = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(PART_BYTES))
     shared = materialize(lines.filter(F.col("size") > undivided).mapInArrow(_describe_parts, from_arrow_schema(_PART)))
     columns = ["file", "part", "at", "size", "inside", "base", "line"]
     if shared.isEmpty():
