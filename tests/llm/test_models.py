@@ -141,3 +141,22 @@ def test_copies_of_items_that_are_mostly_names_or_numbers_leak(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {tuple(r) for r in find_benchmark_leaks(docs, items).collect()}
     assert got == {(0, 1, 1.0, 1.0, False), (1, 2, 1.0, 1.0, False), (2, 1, 1.0, 1.0, False)}
+
+
+def test_nouns_are_no_names(spark):
+    """Made-up questions in German, where nouns have capitals, and in Chinese, which has no spaces."""
+    items = {
+        1: "Der Hund bringt dem Mann den Ball in den Garten und dann schläft er",
+        2: "Gestern kaufte Anna drei Äpfel und gab zwei davon ihrer Freundin Clara",
+        3: "小明有五个苹果他给了朋友两个请问他还剩几个",
+    }
+    docs = {
+        1: "Der Vater bringt dem Sohn den Apfel in den Keller und dann schläft er",
+        2: "Gestern kaufte Berta drei Äpfel und gab zwei davon ihrer Freundin Doris",
+        3: "Ach so. " + items[1],
+        4: "问题：" + items[3] + "。",
+        5: "今天天气很好我们去公园散步然后回家吃饭看书睡觉",
+    }
+    tables = [spark.createDataFrame([*rows.items()], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r["doc_id"], r["item_id"], r["exchanged"]) for r in find_benchmark_leaks(*tables).collect()}
+    assert got == {(2, 2, True), (3, 1, False), (4, 3, False)}

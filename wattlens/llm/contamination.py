@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,14 @@ LONG_PASSAGE = 13
 UNITS = frozenset(
     "mm cm m km g kg mg t l ml s min h d ms hz w kw kwh mwh v a j k °c °f % € $ £ eur usd gbp in ft yd mi lb oz mph".split()
 )
+# German writes all nouns with a capital. One that follows such a word is a noun and no name.
+ARTICLES = frozenset(
+    "der die das den dem des ein eine einen einem einer eines kein keine keinen keinem keiner keines im am vom zum zur beim ins ans".split()
+)
 _NUMBER = re.compile(r"[+\-]?\d[\d.,:/]*")
 # What a number written with spaces between its thousands starts with, and goes on with.
 _HEAD, _GROUP = re.compile(r"[+\-]?\d{1,3}"), re.compile(r"\d{3}(?:[.,]\d+)?")
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _EDGE = re.compile(r"^[^\w%€$£°+\-]+|[^\w%€$£°]+$")
 NUMBER, NAME, UNIT = "\0number", "\0name", "\0unit"
 BLOCK_WORDS = 2_000_000
@@ -39,10 +45,17 @@ _NUMBERS = {"doc_id": pa.int64(), "item_id": pa.int64(), "coverage": pa.float64(
 _LEAK = pa.schema([*_NUMBERS.items(), ("exchanged", pa.bool_())])
 
 
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of the texts; in scripts without spaces each character is one."""
+    if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \0 ")
+    return split_words(texts)
+
+
 def template_word(word: str) -> tuple[str, str]:
     """A word's place in the template and its value: a placeholder's type, or the word in small letters without the
-    signs around it. Names are words with a capital first and a small letter after it. Units depend on what stands
-    before them, see :func:`readings`."""
+    signs around it. Names are words with a capital first and a small letter after it. Units and nouns depend on what
+    stands before them, see :func:`readings`."""
     value = _EDGE.sub("", word)
     if _NUMBER.fullmatch(value):
         return NUMBER, value
@@ -77,8 +90,13 @@ def readings(words: pa.Array, ends: np.ndarray) -> list[Reading]:
 
     plain = each([xxhash.xxh3_64_intdigest(v.lower()) for _, v in pairs], np.uint64)
     hashes = each([xxhash.xxh3_64_intdigest(p) for p, _ in pairs], np.uint64)
+    articles = each([v.lower() in ARTICLES for _, v in pairs], bool)
     kinds = each([1 if p == NUMBER else 2 if p == NAME else 3 if p in UNITS else 0 for p, _ in pairs], np.int8)
-    unit = (kinds == 3) & (np.concatenate([[0], kinds])[:-1] == 1)
+    inner = np.ones(len(words), bool)  # whether the word before belongs to the same text
+    inner[[start for start in (0, *ends[:-1]) if start < len(words)]] = False
+    nouns = (kinds == 2) & (articles | inner & np.roll(articles, 1))
+    kinds[nouns], hashes[nouns] = 0, plain[nouns]
+    unit = (kinds == 3) & inner & (np.roll(kinds, 1) == 1)
     hashes = np.where(unit, np.uint64(xxhash.xxh3_64_intdigest(UNIT)), hashes)
     slots = (kinds == 1) | (kinds == 2) | unit
     heads = each([p == NUMBER and _HEAD.fullmatch(v) is not None for p, v in pairs], bool)
@@ -143,7 +161,7 @@ def _windows(reading: Reading, joined: bool = False) -> Windows:
 
 
 def _block(rows: list) -> BenchmarkBlock:
-    words, ends = split_words(pa.array([r["text"] for r in rows], pa.string()))
+    words, ends = _split(pa.array([r["text"] for r in rows], pa.string()))
     plain, template, joined = readings(words, ends)
     windows = [_windows(plain), _windows(template), _windows(joined, joined=True)]
     return BenchmarkBlock([r["item_id"] for r in rows], words, windows)
@@ -210,7 +228,7 @@ def _stretch(hits: np.ndarray, width: int) -> np.ndarray:
 
 def _search(texts: pa.Array, block: BenchmarkBlock, min_coverage: float, min_consistency: float) -> dict[tuple[int, int], tuple[float, float, bool]]:
     """Coverage, consistency and whether values were exchanged, for each text and item in it."""
-    words, ends = split_words(texts)
+    words, ends = _split(texts)
     leaks: dict[tuple[int, int], tuple[float, float, bool]] = {}
     for reading, known in zip(readings(words, ends), block.windows, strict=True):
         hits = _matches(reading, known)
