@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlens.llm.texts import keep_words, owners, partitions, slices, split_words, squeeze, unsqueeze, word_values
+from wattlens.llm.texts import keep_words, owners, slices, split_words, squeeze, text_groups, unsqueeze, word_values
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = pa.schema([("part", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary())])
@@ -65,9 +65,9 @@ def _marks(docs: np.ndarray, starts: np.ndarray, groups: int) -> Iterator[dict]:
             yield {"part": int(group[chosen[0]]), "docs": squeeze(docs[chosen]), "starts": squeeze(starts[chosen])}
 
 
-def repeated_windows(documents: DataFrame, window: int) -> DataFrame:
-    """Blocks (``part``, ``docs``, ``starts``) of the windows that stand earlier too; ``part`` groups documents."""
-    parts = partitions(documents)
+def repeated_windows(documents: DataFrame, window: int, parts: int) -> DataFrame:
+    """Blocks (``part``, ``docs``, ``starts``) of the windows that stand earlier too; ``part`` is one of ``parts`` groups of
+    documents. The hashes are dealt into as many, a multiple of 256."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -140,9 +140,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     null text as null. Documents without ``doc_id`` neither lose words nor make others lose theirs. Rows that share a
     ``doc_id`` count as one document: equal ones get equal results.
 
-    Windows are compared by 61 or more bits of hash, so among n of them about n^2 / 2^62 pairs match by chance.
+    Windows are compared by 64 bits of hash, so among n of them about n^2 / 2^65 pairs match by chance.
     """
-    groups = partitions(documents)
+    groups = text_groups(documents)
     carried = [c for c in documents.columns if c not in ("text", "n_words", "n_removed")]
     rows = documents.select(
         F.struct(*carried).alias("row"),
@@ -183,7 +183,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         return pa.table({"row": docs.column("row"), "text": texts, "n_words": n_words, "n_removed": n_removed})
 
     schema = rows.select("row", "text").schema.add("n_words", "long").add("n_removed", "long")
-    marks = repeated_windows(documents, window)
+    marks = repeated_windows(documents, window, groups)
     done = rows.filter("doc_id IS NOT NULL").groupBy("part").cogroup(marks.groupBy("part")).applyInArrow(cut, schema)
     # Nothing is cut from rows without doc_id, so they stay where they are and only their words are counted.
     n_words = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")

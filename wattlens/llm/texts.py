@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattlens.session import job_folder
 
@@ -94,6 +95,13 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<i8").ravel())
 
 
+def text_groups(documents: DataFrame, group_bytes: int = 32 << 20) -> int:
+    """Into how many groups documents are dealt so that each has about ``group_bytes`` of text: a power of two, 256 at
+    least."""
+    total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return 1 << max(8, (total // group_bytes).bit_length())
+
+
 def partitions(df: DataFrame) -> int:
     """Into how many parts shuffled data is dealt."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
