@@ -117,11 +117,10 @@ class WordEncoder:
         signs = [BARE + w[len(c) :] if len(c) < len(w) else BARE for w, c in zip(words, cores, strict=True)]
         # Letters are apart from the signs after them; what else stands before signs is one unit with them. Some
         # letters have small forms that end in another kind of character, which joins the signs.
-        letters = [c.removeprefix(BARE).lower().isalpha() for c in cores]
-        for i in [i for i, s in enumerate(signs) if len(s) > 1 and not letters[i]]:
+        for i in [i for i, s in enumerate(signs) if len(s) > 1 and not cores[i].removeprefix(BARE).lower().isalpha()]:
             cores[i], signs[i] = words[i], BARE
         if not self.spaced:
-            cores = [c.lower() if own and c.isascii() else c for c, own in zip(cores, letters, strict=True)]
+            cores = [c.lower() if c.isascii() and c.isalpha() else c for c in cores]
         kinds: dict[str, int] = {}
         kind = np.array([kinds.setdefault(s, len(kinds)) for s in signs], np.int64)
         found = self._look_up(cores + list(kinds))
