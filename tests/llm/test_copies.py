@@ -66,6 +66,23 @@ def test_links_connect_all_that_are_near(spark):
     assert groups_of(points, links) == groups_of(points, everything)
 
 
+def test_links_within_a_crowded_cell(spark):
+    """Every segment of these points has one bit, so the grid alone can't tell them apart."""
+    rng = np.random.default_rng(5)
+    halves = rng.integers(0, 2, (1500, 32))
+    moved = halves[:500].copy()
+    for row in moved:
+        row[rng.choice(32, rng.integers(1, 4), replace=False)] ^= 1  # 2, 4 or 6 bits away
+    points = {sum(1 << 2 * i + int(half) for i, half in enumerate(row)) for row in [*halves, *moved]}
+    values = np.array(sorted(points), np.uint64)
+    a, b = np.nonzero(np.triu(np.bitwise_count(values[:, None] ^ values) <= 4, 1))
+    got = near_links(spark.createDataFrame([(int(p),) for p in values.view(np.int64)], "fingerprint long"), 4).collect()
+    links = [(r["a"] % (1 << 64), r["b"] % (1 << 64)) for r in got]
+    everything = list(zip(values[a].tolist(), values[b].tolist(), strict=True))
+    assert len(everything) > 200
+    assert groups_of(points, links) == groups_of(points, everything)
+
+
 def test_links_refuse_distances_they_could_miss(spark):
     with pytest.raises(ValueError):
         near_links(spark.createDataFrame([], "fingerprint long"), 5)

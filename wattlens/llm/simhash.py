@@ -3,10 +3,10 @@
 Fingerprints are cut into segments of two bits, whose bit counts place them in a grid of 32 dimensions. The
 Manhattan distance of two such points never exceeds the bit distance of the fingerprints. With the segments in
 eight blocks, points within four steps agree on at least four blocks, so they share a cell in at least one of
-the 70 projections onto four blocks. Only fingerprints that share a cell are compared exactly.
+the 70 projections onto four blocks. Of the points in a cell, those within four steps are compared exactly.
 
-Equal fingerprints are one point, and within a cell a fingerprint that is linked leaves the search, so a large
-group of copies costs about its size and not its square.
+Equal fingerprints are one point. Crowded cells are split by exact bits, and where many points still stand together,
+one that is linked leaves the search, so a large group of copies costs about its size and not its square.
 """
 
 from __future__ import annotations
@@ -22,10 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattlens.llm.components import smallest_reachable
-from wattlens.llm.texts import partitions, slices, split_words, stored
+from wattlens.llm.texts import slices, split_words, stored
 
 SEED = 42
 BLOCKS = 8
+# Cells with more points are split further.
+CROWDED = 8
+PART_POINTS = 1 << 18
+_FIRST_BITS = np.uint64(0x5555555555555555)
 
 
 def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
@@ -62,21 +66,16 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, fingerprint long")
 
 
-def _cells(points: np.ndarray) -> Iterator[np.ndarray]:
-    """The grid cells of the points, one projection after another."""
-    values = np.arange(256)
-    in_grid = sum((((values >> 2 * i) & 1) + ((values >> 2 * i + 1) & 1)) * 3**i for i in range(4)).astype(np.uint64)
-    blocks = in_grid[np.ascontiguousarray(points).view(np.uint8).reshape(-1, BLOCKS)].T
-    for number, chosen in enumerate(combinations(range(BLOCKS), BLOCKS // 2)):
-        cell = np.full(len(points), number, np.uint64)
-        for b in chosen:
-            cell = cell * np.uint64(81) + blocks[b]
-        yield cell
+def _counts(points: np.ndarray) -> np.ndarray:
+    """The bit count of every segment, written as 00, 01 or 11, so that differing bits add up to the Manhattan distance."""
+    low, high = points & _FIRST_BITS, (points >> np.uint64(1)) & _FIRST_BITS
+    return ((low & high) << np.uint64(1)) | low | high
 
 
-def _scatter(cells: np.ndarray, parts: int) -> np.ndarray:
-    mixed = cells * np.uint64(0x9E3779B97F4A7C15)
-    return ((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(8)) % np.uint64(parts)
+def _cells(counts: np.ndarray, bits: int) -> np.ndarray:
+    """The grid cells of segment counts in one projection, numbered evenly over 64 bits."""
+    mixed = (counts & np.uint64(bits)) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
 def _linked(points: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
@@ -92,49 +91,77 @@ def _linked(points: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
                 points = points[~near]
 
 
+def _links_of_projection(points: np.ndarray, bits: int, distance: int) -> np.ndarray:
+    """Pairs of points that share a cell of one projection and are linked.
+
+    Crowded cells are split by the fingerprints' own bits in the projection: points within four bits agree exactly on
+    four blocks, so they stay together in the projection onto these.
+    """
+    counts = _counts(points)
+    cell, exact = _cells(counts, bits), points & np.uint64(bits)
+    order = np.lexsort((exact, cell))
+    points, counts, cell, exact = points[order], counts[order], cell[order], exact[order]
+    starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+    sizes = np.diff(starts, append=len(points))
+    crowded = np.repeat(sizes > CROWDED, sizes)
+    new = (cell[1:] != cell[:-1]) | (crowded[1:] & (exact[1:] != exact[:-1]))
+    starts = np.flatnonzero(np.concatenate([[True], new]))
+    sizes = np.diff(starts, append=len(points))
+    group = np.repeat(np.arange(len(starts)), sizes)
+    few = np.repeat(sizes <= CROWDED, sizes)
+    found = []
+    for step in range(1, min(CROWDED, len(points))):
+        together = (group[step:] == group[:-step]) & few[step:]
+        near = np.flatnonzero(together & (np.bitwise_count(counts[step:] ^ counts[:-step]) <= distance))
+        near = near[np.bitwise_count(points[near + step] ^ points[near]) <= distance]
+        found.append(np.stack([points[near + step], points[near]], axis=1))
+    # What is left in larger groups agrees on half its bits: mostly variants of one text, which leave the search together.
+    for i in np.flatnonzero(sizes > CROWDED).tolist():
+        members = points[starts[i] : starts[i] + sizes[i]]
+        found.append(np.array(list(_linked(members, distance)), np.uint64).reshape(-1, 2))
+    return np.concatenate([np.zeros((0, 2), np.uint64), *found])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[np.ndarray]:
+    """The fingerprints of all batches in arrays of at least ``most``, but for the last."""
+    waiting: list[np.ndarray] = []
+    for batch in batches:
+        waiting.append(batch.column("fingerprint").to_numpy().view(np.uint64))
+        if sum(map(len, waiting)) >= most:
+            yield np.concatenate(waiting)
+            waiting = []
+    if waiting:
+        yield np.concatenate(waiting)
+
+
 def near_links(points: DataFrame, distance: int) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct ``fingerprint`` values within ``distance`` bits, at most four."""
     if distance > BLOCKS // 2:
         raise ValueError(f"fingerprints further apart than {BLOCKS // 2} bits may share no cell")
-    parts = partitions(points)
-    projections = len(list(combinations(range(BLOCKS), BLOCKS // 2)))
+    projections = [sum(0xFF << 8 * b for b in chosen) for chosen in combinations(range(BLOCKS), BLOCKS // 2)]
+    # The cells of a projection are dealt into a power of two of parts, each with about as many points at any size.
+    level = (points.count() // PART_POINTS).bit_length()
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = batch.column("fingerprint").to_numpy().view(np.uint64)
-            for start in range(0, len(values), 1 << 15):
-                some = values[start : start + (1 << 15)]
-                part = np.concatenate([_scatter(c, parts).astype(np.uint16 if parts < 1 << 16 else np.int64) for c in _cells(some)])
+        for values in _gathered(batches, PART_POINTS):
+            counts = _counts(values)
+            for number, bits in enumerate(projections):
+                part = (_cells(counts, bits) >> np.uint64(32) >> np.uint64(32 - level)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
-                edges = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1, append=-1))
-                points = np.tile(some, projections)[order]
-                blocks = [points[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
-                heads = part[order[edges[:-1]]].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array(heads), pa.array(blocks, pa.binary())], names=["part", "points"])
+                edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=-1))
+                sent = values[order]
+                blocks = [sent[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)]
+                heads = part[order[edges[:-1]]]
+                columns = [pa.array(np.full(len(heads), number, np.int32)), pa.array(heads), pa.array(blocks, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["projection", "part", "points"])
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        part = key[0].as_py()
-        points = np.unique(np.frombuffer(b"".join(table.column("points").to_pylist()), "<u8"))
-        here = [(c[own], points[own]) for c in _cells(points) for own in [_scatter(c, parts) == part]]
-        cell, point = (np.concatenate(x) for x in zip(*here, strict=True))
-        order = np.argsort(cell, kind="stable")
-        cell, point = cell[order], point[order]
-        edges = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1], [True]])) if len(cell) else np.zeros(1, int)
-        sizes = np.diff(edges)
-        found = []
-        # Small cells: all pairs at once, by how far apart they stand. Large ones: searched group by group.
-        small = np.repeat(sizes <= 8, sizes)
-        for step in range(1, 8):
-            close = np.bitwise_count(point[step:] ^ point[:-step]) <= distance
-            near = np.flatnonzero((cell[step:] == cell[:-step]) & small[step:] & close)
-            found.append(np.stack([point[near + step], point[near]], axis=1))
-        for i in np.flatnonzero(sizes > 8).tolist():
-            found.append(np.array(list(_linked(point[edges[i] : edges[i + 1]], distance)), np.uint64).reshape(-1, 2))
-        links = np.unique(np.concatenate(found), axis=0).view(np.int64)
+        here = np.frombuffer(b"".join(table.column("points").to_pylist()), "<u8")
+        links = _links_of_projection(here, projections[key[0].as_py()], distance).view(np.int64)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    blocks = points.select("fingerprint").mapInArrow(send, "part int, points binary")
-    return blocks.groupBy("part").applyInArrow(compare, "a long, b long")
+    blocks = points.select("fingerprint").mapInArrow(send, "projection int, part long, points binary")
+    return blocks.groupBy("projection", "part").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:

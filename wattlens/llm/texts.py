@@ -100,8 +100,3 @@ def text_groups(documents: DataFrame, group_bytes: int = 32 << 20) -> int:
     least."""
     total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     return 1 << max(8, (total // group_bytes).bit_length())
-
-
-def partitions(df: DataFrame) -> int:
-    """Into how many parts shuffled data is dealt."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
