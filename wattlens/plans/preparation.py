@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlens.operators import changes, communes, deliveries, prepare, summary
+from wattlens.operators import changes, communes, deliveries, mixes, neighbours, prepare, summary
 from wattlens.plans import inputs
 from wattlens.session import job_folder, job_run, materialize
 from wattlens.sources.prepared_files import read_prepared_folder
@@ -79,6 +79,14 @@ def commune_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return communes.commune_register(inputs.published(spark, data_dir))
 
 
+def neighbour_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbours.neighbour_comparison(inputs.published(spark, data_dir))
+
+
+def commune_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mixes.commune_types(inputs.prepared(spark, data_dir))
+
+
 def export_file_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.export_file_checks(inputs.export_lines(spark, data_dir))
 
