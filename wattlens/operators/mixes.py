@@ -14,7 +14,7 @@ from wattlens.schema import SECTORS
 from wattlens.session import materialize
 
 TYPES = 5
-STARTS = 6
+STARTS = 5
 SHARES = [f"{prefix}_share" for _, prefix, _ in SECTORS]
 
 
@@ -33,7 +33,7 @@ def _centres(communes: DataFrame) -> list[list[float]]:
     if len(different) <= TYPES:
         return [list(row) for row in different]
     points = communes.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    runs = [KMeans(k=TYPES, seed=seed, maxIter=100, tol=1e-6).fit(points) for seed in range(STARTS)]
+    runs = [KMeans(k=TYPES, seed=seed, maxIter=100, tol=1e-4).fit(points) for seed in range(STARTS)]
     best = min(runs, key=lambda run: run.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
