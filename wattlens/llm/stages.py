@@ -41,9 +41,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts passages of 20 words and more that stood earlier, and drops documents that had nothing else."""
-    cut = remove_repeats(docs, window=20).filter("n_removed = 0 OR n_removed < n_words")
-    return cut.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    """Cuts passages of 20 words and more that stood earlier, and drops documents that had nothing else.
+
+    ``n_chars``, if there is one, follows the texts that were cut; all other columns stay as they are.
+    """
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("rest")
+    cut = remove_repeats(docs.select("doc_id", "text", rest), window=20).filter("n_removed = 0 OR n_removed < n_words")
+    columns = {c: F.col("text" if c == "text" else f"rest.`{c}`") for c in docs.columns}
+    if "n_chars" in columns:
+        n_chars = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, n_chars).otherwise(columns["n_chars"])
+    return cut.select(*(value.alias(name) for name, value in columns.items()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
