@@ -22,9 +22,9 @@ from wattlens.llm.texts import slices
 UNKNOWN = "und"
 BLOCK = 2048
 DICTIONARY_BYTES = 4096
-# zstandard leaves a few words alone uncompressed. Up to this many bytes, a text is compressed three times over, after
-# words of the dictionary, so that its matches show.
-SHORT = 256
+# zstandard leaves a few words alone uncompressed. So each block stands several times after words of the dictionary, which
+# cost every language a single reference, and its matches show at any length.
+REPEATS = 3
 _LEAD = 300
 _CERTAINTY = 50.0  # a runner-up 2 % larger weighs 1/e of the best
 
@@ -59,10 +59,10 @@ def learn_languages(documents: DataFrame, texts_per_language: int = 1000) -> dic
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     raw = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    short = zstandard.ZstdCompressionParameters.from_level(
+    parameters = zstandard.ZstdCompressionParameters.from_level(
         3, strategy=zstandard.STRATEGY_BTOPT, min_match=3, window_log=16, write_content_size=False
     )
-    return zstandard.ZstdCompressor(dict_data=raw, compression_params=short)
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=parameters)
 
 
 class _Identifier:
@@ -81,12 +81,9 @@ class _Identifier:
         return [self._of(text.lower().encode()) if usable else (UNKNOWN, 0.0, True) for text, usable in pairs]
 
     def _of(self, data: bytes) -> tuple[str, float, bool]:
-        if len(data) <= SHORT:
-            again = (data + b" ") * 3
-            sizes = self.rarity + [len(c.compress(lead + again)) for c, lead in zip(self.compressors, self.leads, strict=True)]
-        else:
-            blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
-            sizes = self.rarity + [sum(len(c.compress(b)) for b in blocks) for c in self.compressors]
+        blocks = [(data[i : i + BLOCK] + b" ") * REPEATS for i in range(0, len(data), BLOCK)]
+        languages = zip(self.compressors, self.leads, strict=True)
+        sizes = self.rarity + [sum(len(c.compress(lead + b)) for b in blocks) for c, lead in languages]
         over = sizes / sizes.min() - 1
         narrow = len(over) > 1 and float(np.partition(over, 1)[1]) < self.min_margin
         return self.names[int(np.argmin(sizes))], 1 / float(np.exp(-_CERTAINTY * over).sum()), narrow
