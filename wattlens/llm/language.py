@@ -119,4 +119,6 @@ def keep_identified(documents: DataFrame, languages: dict[str, Language], min_ma
         for batch in slices(batches):
             yield batch.filter(pa.array([not rejected for _, _, rejected in find(batch.column("text"))], pa.bool_()))
 
-    return documents.mapInArrow(keep, documents.schema)
+    # Spark can't hand columns with a dot in their name to Python.
+    plain = documents.toDF(*(c if c == "text" else f"column_{i}" for i, c in enumerate(documents.columns)))
+    return plain.mapInArrow(keep, plain.schema).toDF(*documents.columns)
